@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 from monthcast.functions.calendar import month_name
 from monthcast.operators.measures import STATS_COLUMNS
 
-EMPTY_STATS = {
-    "totalSales": F.lit(0).cast("bigint"),
-    "transactionsCount": F.lit(0).cast("bigint"),
-    "averageSales": F.lit(0.0),
-    "std": F.lit(0.0),
-    "minSale": F.lit(0).cast("bigint"),
-    "maxSale": F.lit(0).cast("bigint"),
-    "topSellers": F.array().cast("array<string>"),
-}
+
+def empty_stats() -> dict[str, Column]:
+    """Statistics of a month without sales: zeros and an empty seller list."""
+    return {
+        "totalSales": F.lit(0).cast("bigint"),
+        "transactionsCount": F.lit(0).cast("bigint"),
+        "averageSales": F.lit(0.0),
+        "std": F.lit(0.0),
+        "minSale": F.lit(0).cast("bigint"),
+        "maxSale": F.lit(0).cast("bigint"),
+        "topSellers": F.array().cast("array<string>"),
+    }
 
 SERIES_COLUMNS = ["id", "name", "monthNum", *STATS_COLUMNS]
 
@@ -67,8 +70,9 @@ def zero_fill(spine: DataFrame, stats: DataFrame, keys: Sequence[str] = ("id", "
 
     ``spine`` carries ``month``; a hit keeps the statistics' own values.
     """
-    hit = {c: F.col(c) for c in EMPTY_STATS}
-    return enrich_left(spine, stats, dict(zip(keys, stat_keys)), hit, EMPTY_STATS)
+    empty = empty_stats()
+    hit = {c: F.col(c) for c in empty}
+    return enrich_left(spine, stats, dict(zip(keys, stat_keys)), hit, empty)
 
 
 def nest_series(series: DataFrame, keys: Sequence[str] = ("id", "name")) -> DataFrame:

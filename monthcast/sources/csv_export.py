@@ -39,6 +39,9 @@ SERIES_JSON_SCHEMA = (
     "averageSales:double, std:double, minSale:bigint, maxSale:bigint, topSellers:array<string>>>"
 )
 
+# Marks a NULL seller id inside the comma-joined seller list of a flat export.
+NULL_SELLER = "\\N"
+
 FLAT_TYPES = {
     "id": "string", "name": "string", "monthNum": "int", "month": "string",
     "totalSales": "bigint", "transactionsCount": "bigint", "averageSales": "double",
@@ -66,10 +69,14 @@ def decode_series(series_text: DataFrame) -> DataFrame:
 
 
 def write_csv_flat(series: DataFrame, path: str) -> None:
-    """Twelve lines per product with a header; seller ids joined by commas."""
+    """Twelve lines per product with a header; seller ids joined by commas.
+
+    An empty seller list is an empty field; a NULL seller id is written as
+    ``\\N`` so it comes back as NULL.
+    """
     out = series.select(
         *[F.col(c) for c in SERIES_COLUMNS if c != "topSellers"],
-        F.array_join("topSellers", ",").alias("topSellers"),
+        F.array_join("topSellers", ",", NULL_SELLER).alias("topSellers"),
     )
     out.write.mode("errorifexists").options(**_WRITE_OPTIONS).option("header", "true").csv(path)
 
@@ -82,6 +89,6 @@ def read_csv_flat(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(
         *[F.col(c).cast(t).alias(c) for c, t in FLAT_TYPES.items()],
         F.when(sellers.isNull() | (sellers == ""), F.array().cast("array<string>"))
-        .otherwise(F.split(sellers, ",", -1))
+        .otherwise(F.transform(F.split(sellers, ",", -1), lambda x: F.when(x != NULL_SELLER, x)))
         .alias("topSellers"),
     )

@@ -95,14 +95,19 @@ def parsed_homologations(homologations: DataFrame) -> DataFrame:
     return load_homologations(homologations).where(~F.col("parseError")).select("productCode", "vehicle")
 
 
+def sales_with_reason(sales: DataFrame) -> DataFrame:
+    """Raw sale columns, the parsed ``_date``, ``_quantity``, ``_price`` and ``reason``.
+
+    ``reason`` is the first failing field in the order date, quantity, price,
+    region ('bad_date', 'bad_quantity', 'bad_price', 'missing_region'), or
+    NULL when the row parses.
+    """
+    return _sale_checks(sales).withColumn("reason", _first_failure())
+
+
 def sales_parse_errors(sales: DataFrame) -> DataFrame:
     """Raw sale rows that fail to parse, with the first failing field as ``reason``."""
-    return (
-        _sale_checks(sales)
-        .withColumn("reason", _first_failure())
-        .where(F.col("reason").isNotNull())
-        .select(*RAW_SALES_COLUMNS, "reason")
-    )
+    return sales_with_reason(sales).where(F.col("reason").isNotNull()).select(*RAW_SALES_COLUMNS, "reason")
 
 
 def homologation_parse_errors(homologations: DataFrame) -> DataFrame:

@@ -15,8 +15,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.operators import ingest, measures, selection, series
-from monthcast.plans import profile_job, requests as request_plans
+from monthcast.operators import ingest, measures, quality, reports, selection, series
+from monthcast.plans import profile_job, variants
+from monthcast.plans import requests as request_plans
 from monthcast.plans.profile_job import ProfileInputs
 from monthcast.sources import csv_export, outputs
 from monthcast.sources.tables import (
@@ -302,3 +303,197 @@ def profile_requests_batch(
     result.write.mode("errorifexists").partitionBy("requestId").parquet(path)
     written = spark.read.parquet(path).withColumn("requestId", F.col("requestId").cast("bigint"))
     return written.select(*result.columns)
+
+
+# ---------------------------------------------------------------- quality
+
+def input_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.input_quality_report(
+        _products(spark, tables_dir), _homologations(spark, tables_dir), _sales(spark, tables_dir)
+    )
+
+
+def duplicate_product_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_product_ids(_products(spark, tables_dir))
+
+
+def duplicate_sale_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_sale_rows(_sales(spark, tables_dir))
+
+
+def orphan_homologations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.orphan_homologations(_products(spark, tables_dir), _homologations(spark, tables_dir))
+
+
+def unhomologated_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.unhomologated_products(_products(spark, tables_dir), _homologations(spark, tables_dir))
+
+
+def orphan_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.orphan_sales(_products(spark, tables_dir), ingest.parsed_sales(_sales(spark, tables_dir)))
+
+
+def unsold_selected_products(
+    spark: SparkSession,
+    tables_dir: str,
+    brand: str = EXAMPLE["brand"],
+    market: str = EXAMPLE["market"],
+    run_date: dt.date = EXAMPLE["run_date"],
+) -> DataFrame:
+    inputs = ProfileInputs.from_folder(spark, tables_dir)
+    products = profile_job.selected_products(inputs, brand)
+    return quality.unsold_products(products, profile_job.selected_sales(inputs, products, market, run_date))
+
+
+# ---------------------------------------------------------------- reports
+
+def _scoped(spark: SparkSession, tables_dir: str, market: str, run_date: dt.date) -> DataFrame:
+    """Parsed sales in a market up to a cutoff, any product."""
+    sales = ingest.parsed_sales(profile_job.raw_cutoff_prefilter(_sales(spark, tables_dir), run_date))
+    return selection.filter_as_of(selection.filter_market(sales, market), run_date)
+
+
+def brand_seller_leaderboard(
+    spark: SparkSession, tables_dir: str, k: int = 10, **params
+) -> DataFrame:
+    p = {**EXAMPLE, **params}
+    return reports.seller_leaderboard(
+        sales_of_interest(spark, tables_dir, p["brand"], p["market"], p["run_date"]), k
+    )
+
+
+def top_products_per_month(
+    spark: SparkSession,
+    tables_dir: str,
+    k: int = 5,
+    market: str = EXAMPLE["market"],
+    run_date: dt.date = EXAMPLE["run_date"],
+) -> DataFrame:
+    products = _products(spark, tables_dir)
+    ids = products.select(F.col("id").alias("productCode")).distinct()
+    scoped = _scoped(spark, tables_dir, market, run_date).join(ids, "productCode", "left_semi")
+    return reports.top_products_per_month(scoped, products, k)
+
+
+def brand_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    homs = ingest.parsed_homologations(_homologations(spark, tables_dir))
+    return reports.brand_catalogue(quality.mark_known(homs, _products(spark, tables_dir)))
+
+
+def product_brand_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    homs = ingest.parsed_homologations(_homologations(spark, tables_dir))
+    ids = _products(spark, tables_dir).select(F.col("id").alias("productCode")).distinct()
+    pairs = (
+        homs.select("productCode", F.lower(F.col("vehicle.brand")).alias("brand"))
+        .join(ids, "productCode", "left_semi")
+        .distinct()
+    )
+    return reports.brand_overlap(pairs)
+
+
+def monthly_returns(
+    spark: SparkSession, tables_dir: str, market: str = EXAMPLE["market"], run_date: dt.date = EXAMPLE["run_date"]
+) -> DataFrame:
+    return reports.monthly_returns(_scoped(spark, tables_dir, market, run_date))
+
+
+def seller_share(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    p = {**EXAMPLE, **params}
+    return reports.seller_share(sales_of_interest(spark, tables_dir, p["brand"], p["market"], p["run_date"]))
+
+
+def year_over_year_growth(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    p = {**EXAMPLE, **params}
+    return reports.year_over_year(sales_of_interest(spark, tables_dir, p["brand"], p["market"], p["run_date"]))
+
+
+def late_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.late_sales(ingest.parsed_sales(_sales(spark, tables_dir)))
+
+
+def quantity_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    facts = ingest.parsed_sales(_sales(spark, tables_dir)).where(F.col("productCode").isNotNull())
+    return reports.quantity_outliers(facts)
+
+
+def seasonality_index(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return reports.seasonality(_series(spark, tables_dir, strict=False, **params))
+
+
+def nuts_level_rollup(
+    spark: SparkSession, tables_dir: str, brand: str = EXAMPLE["brand"], run_date: dt.date = EXAMPLE["run_date"]
+) -> DataFrame:
+    return reports.region_rollup(sales_of_interest(spark, tables_dir, brand, "", run_date))
+
+
+def brand_monthly_summary(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    p = {**EXAMPLE, **params}
+    return reports.brand_monthly_summary(
+        sales_of_interest(spark, tables_dir, p["brand"], p["market"], p["run_date"])
+    )
+
+
+def vehicle_model_series(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    p = {**EXAMPLE, **params}
+    approvals = filter_brand(spark, tables_dir, p["brand"])
+    ids = _products(spark, tables_dir).select(F.col("id").alias("productCode")).distinct()
+    model_products = (
+        approvals.select(F.col("vehicle.model").alias("model"), "productCode")
+        .join(ids, "productCode", "left_semi")
+        .distinct()
+    )
+    sales = sales_of_interest(spark, tables_dir, p["brand"], p["market"], p["run_date"])
+    return reports.model_series(model_products, sales)
+
+
+# ---------------------------------------------------------------- variants
+
+def market_series_all_products(
+    spark: SparkSession,
+    tables_dir: str,
+    market: str = EXAMPLE["market"],
+    run_date: dt.date = EXAMPLE["run_date"],
+    top_n: int = EXAMPLE["top_n"],
+) -> DataFrame:
+    return variants.market_series_all_products(ProfileInputs.from_folder(spark, tables_dir), market, run_date, top_n)
+
+
+def all_brands_series(
+    spark: SparkSession,
+    tables_dir: str,
+    market: str = EXAMPLE["market"],
+    run_date: dt.date = EXAMPLE["run_date"],
+    top_n: int = EXAMPLE["top_n"],
+) -> DataFrame:
+    return variants.all_brands_series(ProfileInputs.from_folder(spark, tables_dir), market, run_date, top_n)
+
+
+def brand_series_by_country(
+    spark: SparkSession,
+    tables_dir: str,
+    brand: str = EXAMPLE["brand"],
+    run_date: dt.date = EXAMPLE["run_date"],
+    top_n: int = EXAMPLE["top_n"],
+) -> DataFrame:
+    return variants.brand_series_by_country(ProfileInputs.from_folder(spark, tables_dir), brand, run_date, top_n)
+
+
+def year_month_series(
+    spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2016, 1, 1), **params
+) -> DataFrame:
+    p = {**EXAMPLE, **params}
+    return variants.year_month_series(
+        ProfileInputs.from_folder(spark, tables_dir), p["brand"], p["market"], start, p["run_date"], p["top_n"]
+    )
+
+
+def series_run_diff(
+    spark: SparkSession,
+    tables_dir: str,
+    before: dt.date = dt.date(2016, 12, 31),
+    after: dt.date = EXAMPLE["run_date"],
+    brand: str = EXAMPLE["brand"],
+    market: str = EXAMPLE["market"],
+    top_n: int = EXAMPLE["top_n"],
+) -> DataFrame:
+    return variants.series_run_diff(ProfileInputs.from_folder(spark, tables_dir), brand, market, top_n, before, after)

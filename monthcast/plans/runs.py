@@ -15,7 +15,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.operators import ingest, measures, quality, reports, selection, series
+from monthcast.operators import (
+    approx,
+    forecast,
+    graph,
+    ingest,
+    measures,
+    quality,
+    reports,
+    segmentation,
+    selection,
+    series,
+)
 from monthcast.plans import profile_job, variants
 from monthcast.plans import requests as request_plans
 from monthcast.plans.profile_job import ProfileInputs
@@ -497,3 +508,47 @@ def series_run_diff(
     top_n: int = EXAMPLE["top_n"],
 ) -> DataFrame:
     return variants.series_run_diff(ProfileInputs.from_folder(spark, tables_dir), brand, market, top_n, before, after)
+
+
+# ---------------------------------------------------------------- graph, forecasts, segments
+
+def vehicle_compatibility_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.connected_components(ingest.parsed_homologations(_homologations(spark, tables_dir)))
+
+
+def demand_forecast_trend(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    p = {**EXAMPLE, **params}
+    sales = sales_of_interest(spark, tables_dir, p["brand"], p["market"], p["run_date"])
+    return forecast.trend_forecast(sales, p["run_date"])
+
+
+def seasonal_demand_forecast(spark: SparkSession, tables_dir: str, horizon: int = 12, **params) -> DataFrame:
+    p = {**EXAMPLE, **params}
+    sales = sales_of_interest(spark, tables_dir, p["brand"], p["market"], p["run_date"])
+    return forecast.seasonal_forecast(sales, p["run_date"], horizon)
+
+
+def seller_segmentation(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    return segmentation.segment_sellers(ingest.parsed_sales(_sales(spark, tables_dir)), k)
+
+
+# ---------------------------------------------------------------- estimates
+
+def approx_distinct_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_sellers(_facts(spark, tables_dir))
+
+
+def approx_monthly_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_monthly_median(_facts(spark, tables_dir))
+
+
+def approx_top_products(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    return approx.heavy_hitters(_facts(spark, tables_dir), share)
+
+
+def sampled_monthly_totals(
+    spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 7,
+    brand: str = EXAMPLE["brand"], run_date: dt.date = EXAMPLE["run_date"],
+) -> DataFrame:
+    sales = sales_of_interest(spark, tables_dir, brand, "", run_date)
+    return approx.sampled_totals(sales, fraction, seed)

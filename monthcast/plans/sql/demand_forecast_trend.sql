@@ -20,7 +20,7 @@ dense AS (
 ),
 fit AS (
     SELECT id, count(*) AS n, max(t) AS T,
-           coalesce(regr_slope(y, t), 0.0) AS slope, avg(y) AS ybar, avg(t) AS tbar
+           CASE WHEN count(*) > 1 THEN regr_slope(y, t) ELSE 0.0 END AS slope, avg(y) AS ybar, avg(t) AS tbar
     FROM dense GROUP BY id
 )
 SELECT id, CAST(n AS INTEGER) AS monthsUsed, ybar - slope * tbar AS intercept, slope,

@@ -111,30 +111,45 @@ def top_sellers(facts: DataFrame, top_n: int | Column, keys: Sequence[str] = PRO
     )
 
 
-def monthly_stats(
-    facts: DataFrame,
-    top_n: int | Column,
-    keys: Sequence[str] = PRODUCT_MONTH,
-    top_n_column: str | None = None,
-) -> DataFrame:
-    """The full statistics record per group with at least one fact row.
-
-    ``facts`` needs ``quantity``, ``sellerID`` and the ``keys`` columns; the
-    last key must be ``monthNum``. ``top_n`` is an int, or -- for batches of
-    requests with their own N -- pass ``top_n_column`` naming a column that is
-    constant within each group.
+def seller_partials(facts: DataFrame, keys: Sequence[str] = PRODUCT_MONTH, carry: Sequence[str] = ()) -> DataFrame:
+    """Mergeable per-seller moments inside each group.
+
+    ``_n`` rows, ``_s1`` quantity sum, ``_s2`` sum of squares (exact decimal),
+    ``_minpos`` smallest positive quantity and ``_max`` largest quantity. Two
+    partials of the same key merge by adding the sums and taking min / max,
+    which is what lets streaming and incremental jobs update profiles without
+    rereading history.
     """
-    keys = list(keys)
     q = F.col("quantity")
-    carry = [top_n_column] if top_n_column else []
-    per_seller = facts.groupBy(*keys, "sellerID", *carry).agg(
+    return facts.groupBy(*keys, "sellerID", *carry).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(q).alias("_s1"),
         F.sum(q.cast(_WIDE) * q.cast(_WIDE)).alias("_s2"),
         F.min(F.when(q > 0, q)).alias("_minpos"),
         F.max(q).alias("_max"),
     )
-    ranked = per_seller.withColumn("_rank", rank_desc(keys, "_s1", "sellerID"))
+
+
+def merge_partials(partials: DataFrame, keys: Sequence[str] = PRODUCT_MONTH) -> DataFrame:
+    """Combine several partial rows of the same (keys, seller) into one."""
+    return partials.groupBy(*keys, "sellerID").agg(
+        F.sum("_n").alias("_n"),
+        F.sum("_s1").alias("_s1"),
+        F.sum("_s2").alias("_s2"),
+        F.min("_minpos").alias("_minpos"),
+        F.max("_max").alias("_max"),
+    )
+
+
+def stats_from_partials(
+    partials: DataFrame,
+    top_n: int | Column,
+    keys: Sequence[str] = PRODUCT_MONTH,
+    top_n_column: str | None = None,
+) -> DataFrame:
+    """The statistics record per group from per-seller partials (one row per seller)."""
+    keys = list(keys)
+    ranked = partials.withColumn("_rank", rank_desc(keys, "_s1", "sellerID"))
     limit = F.col(top_n_column) if top_n_column else top_n
     keep = _top_n_condition(F.col("_rank"), limit)
     merged = ranked.groupBy(*keys).agg(
@@ -157,3 +172,20 @@ def monthly_stats(
         "maxSale",
         ordered_ids(F.col("_top"), "sellerID").alias("topSellers"),
     )
+
+
+def monthly_stats(
+    facts: DataFrame,
+    top_n: int | Column,
+    keys: Sequence[str] = PRODUCT_MONTH,
+    top_n_column: str | None = None,
+) -> DataFrame:
+    """The full statistics record per group with at least one fact row.
+
+    ``facts`` needs ``quantity``, ``sellerID`` and the ``keys`` columns; the
+    last key must be ``monthNum``. ``top_n`` is an int, or -- for batches of
+    requests with their own N -- pass ``top_n_column`` naming a column that is
+    constant within each group.
+    """
+    carry = [top_n_column] if top_n_column else []
+    return stats_from_partials(seller_partials(facts, keys, carry), top_n, keys, top_n_column)

@@ -31,6 +31,7 @@ from monthcast.plans import profile_job, variants
 from monthcast.plans import requests as request_plans
 from monthcast.plans.profile_job import ProfileInputs
 from monthcast.sources import csv_export, outputs
+from monthcast.streaming import incremental
 from monthcast.sources.tables import (
     read_homologations,
     read_products,
@@ -552,3 +553,23 @@ def sampled_monthly_totals(
 ) -> DataFrame:
     sales = sales_of_interest(spark, tables_dir, brand, "", run_date)
     return approx.sampled_totals(sales, fraction, seed)
+
+
+# ---------------------------------------------------------------- incremental upkeep
+
+def incremental_series_refresh(
+    spark: SparkSession,
+    tables_dir: str,
+    delivered_cutoff: dt.datetime = dt.datetime(2017, 3, 1, tzinfo=dt.timezone.utc),
+    store_dir: str | None = None,
+    **params,
+) -> DataFrame:
+    """Build the store from deliveries before the cutoff, then merge the later ones (twice: a no-op)."""
+    p = {**EXAMPLE, **params}
+    store = store_dir or outputs.fresh_folder(spark, "profile-store")
+    inputs = ProfileInputs.from_folder(spark, tables_dir)
+    args = (p["brand"], p["market"], p["run_date"], p["top_n"], store)
+    incremental.build_store(inputs, *args, delivered_cutoff)
+    incremental.merge_deliveries(inputs, *args, delivered_cutoff)
+    incremental.merge_deliveries(inputs, *args, delivered_cutoff)
+    return incremental.read_store(inputs, store)

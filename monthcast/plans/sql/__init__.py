@@ -27,9 +27,14 @@ def available() -> list[str]:
     )
 
 
+def shared_rules() -> str:
+    """The common table expressions of the parse rules, without a trailing comma."""
+    return _read("_parsing.sql").strip().rstrip(",")
+
+
 def statement(name: str) -> str:
     """The complete DuckDB statement for job ``name``."""
     body = _read(f"{name}.sql").strip()
     code = "\n".join(line for line in body.splitlines() if not line.lstrip().startswith("--")).lstrip()
     joiner = "\n" if re.match(r"(?i)select\b", code) else ",\n"
-    return "WITH " + _read("_parsing.sql").strip().rstrip(",") + joiner + body
+    return "WITH " + shared_rules() + joiner + body

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 # Characters U+0000..U+0020: control characters and the space.
 _LOW_CHARS = r"[\x00-\x20]"
-# Blanks that may pad a number: space, tab, carriage return, line feed.
-_NUMBER_PAD = r"[ \t\r\n]"
 
 
 def _col(c: Column | str) -> Column:
@@ -23,17 +21,21 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_blanks(c: Column | str, chars: str = _LOW_CHARS) -> Column:
-    """Remove every character of the class ``chars`` from both ends."""
+    """Remove every character of the regex class ``chars`` from both ends."""
     return F.regexp_replace(_col(c), rf"^{chars}+|{chars}+\z", "")
 
 
+def _trim_number_pad(c: Column | str) -> Column:
+    return F.btrim(_col(c), F.lit(" \t\r\n"))
+
+
 def parse_signed_long(c: Column | str) -> Column:
     """An optional sign and decimal digits, padding ignored, within 64 bits.
 
     ``'+5'`` and ``' 3'`` give 5 and 3; ``'5.0'``, ``'1e2'``, words, empty
     text, NULL and values beyond the signed 64-bit range give NULL.
     """
-    s = strip_blanks(c, _NUMBER_PAD)
+    s = _trim_number_pad(c)
     return F.when(s.rlike(r"^[+-]?[0-9]+\z"), s.try_cast("bigint"))
 
 
@@ -42,7 +44,7 @@ def parse_decimal_number(c: Column | str) -> Column:
 
     Comma decimals, currency signs, empty text and NULL give NULL.
     """
-    s = strip_blanks(c, _NUMBER_PAD)
+    s = _trim_number_pad(c)
     pattern = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)\z"
     return F.when(s.rlike(pattern), s.try_cast("double"))
 
@@ -52,20 +54,20 @@ def parse_yyyymmdd(c: Column | str) -> Column:
 
     The text must be exactly eight ASCII digits with year >= 1, month 01..12
     and day 01..31. A day past the end of its month moves to the month's last
-    day (``20170230`` is 2017-02-28); anything else is NULL.
+    day (``20170230`` is 2017-02-28); anything else is NULL. Only string
+    slicing and integer casts are used, so the check is cheap per row.
     """
     s = _col(c)
-    year = F.substring(s, 1, 4).try_cast("int")
-    month = F.substring(s, 5, 2).try_cast("int")
-    day = F.substring(s, 7, 2).try_cast("int")
+    year, month, day = (F.substring(s, start, length) for start, length in ((1, 4), (5, 2), (7, 2)))
     valid = (
-        s.rlike(r"^[0-9]{8}\z")
-        & (year >= 1)
-        & month.between(1, 12)
-        & day.between(1, 31)
+        (F.length(s) == 8)
+        & (F.translate(s, "0123456789", "") == "")
+        & (year != "0000")
+        & month.between("01", "12")
+        & day.between("01", "31")
     )
-    first = F.make_date(F.when(valid, year), F.when(valid, month), F.lit(1))
-    return F.when(valid, F.least(F.date_add(first, day - 1), F.last_day(first)))
+    first = F.make_date(F.when(valid, year.try_cast("int")), month.try_cast("int"), F.lit(1))
+    return F.least(F.date_add(first, day.try_cast("int") - 1), F.last_day(first))
 
 
 def split_vehicle(c: Column | str) -> Column:

@@ -84,15 +84,31 @@ def load_sales(sales: DataFrame) -> DataFrame:
     )
 
 
+def keep_rows(df: DataFrame, condition: F.Column, columns: list[str]) -> DataFrame:
+    """Rows meeting ``condition`` (a test on parsed values), projected to ``columns``.
+
+    Each row becomes an array of itself, or an empty one when it fails, and
+    ``inline`` expands it. Unlike a ``where`` on parsed values -- which the
+    optimizer pushes below the parsing projection, where it re-evaluates every
+    parse expression without sharing them -- the parse runs once per row,
+    inside one generated code stage.
+    """
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
+
+
+def keep_parsed(typed: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows whose ``parseError`` is false, projected to ``columns``."""
+    return keep_rows(typed, ~F.col("parseError"), columns)
+
+
 def parsed_sales(sales: DataFrame) -> DataFrame:
     """Rows of ``load_sales`` that parse, without the flag."""
-    typed = load_sales(sales)
-    return typed.where(~F.col("parseError")).select(*TYPED_SALES_COLUMNS)
+    return keep_parsed(load_sales(sales), TYPED_SALES_COLUMNS)
 
 
 def parsed_homologations(homologations: DataFrame) -> DataFrame:
     """Rows of ``load_homologations`` that parse, without the flag."""
-    return load_homologations(homologations).where(~F.col("parseError")).select("productCode", "vehicle")
+    return keep_parsed(load_homologations(homologations), ["productCode", "vehicle"])
 
 
 def sales_with_reason(sales: DataFrame) -> DataFrame:
@@ -107,16 +123,11 @@ def sales_with_reason(sales: DataFrame) -> DataFrame:
 
 def sales_parse_errors(sales: DataFrame) -> DataFrame:
     """Raw sale rows that fail to parse, with the first failing field as ``reason``."""
-    return sales_with_reason(sales).where(F.col("reason").isNotNull()).select(*RAW_SALES_COLUMNS, "reason")
+    return keep_rows(sales_with_reason(sales), F.col("reason").isNotNull(), [*RAW_SALES_COLUMNS, "reason"])
 
 
 def homologation_parse_errors(homologations: DataFrame) -> DataFrame:
     """Raw approval rows whose descriptor cannot be split into three fields."""
-    return (
-        homologations.select("productCode", "vehicle")
-        .where(split_vehicle("vehicle").isNull())
-        .withColumn(
-            "reason",
-            F.when(F.col("vehicle").isNull(), F.lit("missing_vehicle")).otherwise(F.lit("too_few_fields")),
-        )
-    )
+    reason = F.when(F.col("vehicle").isNull(), F.lit("missing_vehicle")).otherwise(F.lit("too_few_fields"))
+    checked = homologations.select("productCode", "vehicle", split_vehicle("vehicle").isNull().alias("_bad"))
+    return keep_rows(checked.withColumn("reason", reason), F.col("_bad"), ["productCode", "vehicle", "reason"])

@@ -34,8 +34,9 @@ _READ_OPTIONS = {
     "mode": "FAILFAST",
 }
 
+# JSON object keys are text, so month numbers are read as strings and cast back.
 SERIES_JSON_SCHEMA = (
-    "name string, months map<int, struct<month:string, totalSales:bigint, transactionsCount:bigint, "
+    "name string, months map<string, struct<month:string, totalSales:bigint, transactionsCount:bigint, "
     "averageSales:double, std:double, minSale:bigint, maxSale:bigint, topSellers:array<string>>>"
 )
 
@@ -65,7 +66,8 @@ def read_csv_nested(spark: SparkSession, path: str) -> DataFrame:
 def decode_series(series_text: DataFrame) -> DataFrame:
     """Parse the JSON cell of a nested export back into ``name`` and ``months``."""
     parsed = F.from_json("series", SERIES_JSON_SCHEMA)
-    return series_text.select("id", parsed["name"].alias("name"), parsed["months"].alias("months"))
+    months = F.transform_keys(parsed["months"], lambda k, v: k.cast("int"))
+    return series_text.select("id", parsed["name"].alias("name"), months.alias("months"))
 
 
 def write_csv_flat(series: DataFrame, path: str) -> None:

@@ -84,31 +84,34 @@ def load_sales(sales: DataFrame) -> DataFrame:
     )
 
 
-def keep_rows(df: DataFrame, condition: F.Column, columns: list[str]) -> DataFrame:
-    """Rows meeting ``condition`` (a test on parsed values), projected to ``columns``.
-
-    Each row becomes an array of itself, or an empty one when it fails, and
-    ``inline`` expands it. Unlike a ``where`` on parsed values -- which the
-    optimizer pushes below the parsing projection, where it re-evaluates every
-    parse expression without sharing them -- the parse runs once per row,
-    inside one generated code stage.
+def keep_rows(df: DataFrame, condition: F.Column, parsed: list[str], passthrough: list[str]) -> DataFrame:
+    """Rows meeting ``condition`` (a test on parsed values).
+
+    ``parsed`` columns leave through ``inline`` over a one-element array (empty
+    when the row fails); ``passthrough`` columns are carried alongside. A
+    ``where`` on parsed values would be pushed below the parsing projection,
+    where every parse expression is re-evaluated without sharing; here each
+    row is parsed once, filters on parsed columns stay above the generator,
+    and unused pass-through columns are still pruned from the scan.
     """
-    return df.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
+    return df.select(*passthrough, F.inline(F.when(condition, F.array(F.struct(*parsed)))))
 
 
-def keep_parsed(typed: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows whose ``parseError`` is false, projected to ``columns``."""
-    return keep_rows(typed, ~F.col("parseError"), columns)
+_PARSED_SALE_FIELDS = ["date", "quantity", "pricePerUnit"]
 
 
 def parsed_sales(sales: DataFrame) -> DataFrame:
     """Rows of ``load_sales`` that parse, without the flag."""
-    return keep_parsed(load_sales(sales), TYPED_SALES_COLUMNS)
+    passthrough = [c for c in TYPED_SALES_COLUMNS if c not in _PARSED_SALE_FIELDS]
+    kept = keep_rows(load_sales(sales), ~F.col("parseError"), _PARSED_SALE_FIELDS, passthrough)
+    return kept.select(*TYPED_SALES_COLUMNS)
 
 
 def parsed_homologations(homologations: DataFrame) -> DataFrame:
     """Rows of ``load_homologations`` that parse, without the flag."""
-    return keep_parsed(load_homologations(homologations), ["productCode", "vehicle"])
+    return keep_rows(load_homologations(homologations), ~F.col("parseError"), ["vehicle"], ["productCode"]).select(
+        "productCode", "vehicle"
+    )
 
 
 def sales_with_reason(sales: DataFrame) -> DataFrame:
@@ -123,11 +126,11 @@ def sales_with_reason(sales: DataFrame) -> DataFrame:
 
 def sales_parse_errors(sales: DataFrame) -> DataFrame:
     """Raw sale rows that fail to parse, with the first failing field as ``reason``."""
-    return keep_rows(sales_with_reason(sales), F.col("reason").isNotNull(), [*RAW_SALES_COLUMNS, "reason"])
+    return keep_rows(sales_with_reason(sales), F.col("reason").isNotNull(), ["reason"], RAW_SALES_COLUMNS)
 
 
 def homologation_parse_errors(homologations: DataFrame) -> DataFrame:
     """Raw approval rows whose descriptor cannot be split into three fields."""
     reason = F.when(F.col("vehicle").isNull(), F.lit("missing_vehicle")).otherwise(F.lit("too_few_fields"))
     checked = homologations.select("productCode", "vehicle", split_vehicle("vehicle").isNull().alias("_bad"))
-    return keep_rows(checked.withColumn("reason", reason), F.col("_bad"), ["productCode", "vehicle", "reason"])
+    return keep_rows(checked.withColumn("reason", reason), F.col("_bad"), ["reason"], ["productCode", "vehicle"])

@@ -6,10 +6,13 @@ DataFrame joins and aggregations:
 
 * every vehicle takes the smallest label of its products,
 * every product takes the smallest label of its vehicles,
+* every product takes the label of its label's product when smaller
+  (pointer jumping, which shortens long chains of approvals geometrically),
 
-starting from each product's own code, until no label changes. Labels only
-ever shrink, so the loop ends with every product labelled by the smallest
-product code of its component. Each round's labels are checkpointed to the
+starting from each product's own code, until no label changes. Labels are
+always product codes of the same component and only ever shrink, so the loop
+ends with every product labelled by the smallest product code of its
+component. Each round's labels are checkpointed to the
 session's checkpoint folder, which keeps the plan short and lets a lost
 executor recompute from the last round rather than from the start.
 """
@@ -41,7 +44,11 @@ def propagate_min_labels(edges: DataFrame, checkpoint_every: int = 1) -> DataFra
     while True:
         rounds += 1
         by_vehicle = edges.join(labels, "productCode").groupBy("vehicle").agg(F.min("label").alias("vlabel"))
-        updated = edges.join(by_vehicle, "vehicle").groupBy("productCode").agg(F.min("vlabel").alias("label"))
+        hopped = edges.join(by_vehicle, "vehicle").groupBy("productCode").agg(F.min("vlabel").alias("label"))
+        parents = hopped.select(F.col("productCode").alias("label"), F.col("label").alias("_parent"))
+        updated = hopped.join(parents, "label", "left").select(
+            "productCode", F.least(F.col("label"), F.coalesce(F.col("_parent"), F.col("label"))).alias("label")
+        )
         if rounds % checkpoint_every == 0:
             updated = updated.checkpoint()
         changed = (

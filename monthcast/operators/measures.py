@@ -130,9 +130,9 @@ def seller_partials(facts: DataFrame, keys: Sequence[str] = PRODUCT_MONTH, carry
     )
 
 
-def merge_partials(partials: DataFrame, keys: Sequence[str] = PRODUCT_MONTH) -> DataFrame:
+def merge_partials(partials: DataFrame, keys: Sequence[str] = PRODUCT_MONTH, carry: Sequence[str] = ()) -> DataFrame:
     """Combine several partial rows of the same (keys, seller) into one."""
-    return partials.groupBy(*keys, "sellerID").agg(
+    return partials.groupBy(*keys, "sellerID", *carry).agg(
         F.sum("_n").alias("_n"),
         F.sum("_s1").alias("_s1"),
         F.sum("_s2").alias("_s2"),

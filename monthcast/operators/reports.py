@@ -159,17 +159,22 @@ def late_sales(parsed: DataFrame, late_after_days: int = 7) -> DataFrame:
 def quantity_outliers(facts: DataFrame, mad_factor: float = 10.0, flat_tolerance: float = 50.0) -> DataFrame:
     """Sale rows far from their product's median quantity (robust z-score on the MAD).
 
-    Exact medians come from Spark's ``median``, which keeps one counter per
-    distinct value, so a hot product costs memory in its distinct quantities,
-    not in its rows.
+    Medians are exact. They come from each product's quantity histogram
+    (distinct quantity -> row count), which a partial aggregation builds
+    map-side and which is small however many rows a product has; the median
+    and the median absolute deviation are weighted percentiles over it. Only
+    the final flagging step reads the sale rows again.
     """
-    med = facts.groupBy("productCode").agg(F.median("quantity").alias("median"))
-    with_med = facts.join(med, on="productCode")
-    dev = F.abs(F.col("quantity") - F.col("median"))
-    mad = with_med.groupBy("productCode").agg(F.median(dev).alias("mad"))
-    scored = with_med.join(mad, on="productCode")
-    outlier = ((F.col("mad") > 0) & (dev > F.lit(mad_factor) * F.col("mad"))) | (
-        (F.col("mad") == 0) & (dev > F.lit(flat_tolerance))
+    hist = facts.groupBy("productCode", "quantity").agg(F.count(F.lit(1)).alias("_rows"))
+    med = hist.groupBy("productCode").agg(F.percentile("quantity", 0.5, F.col("_rows")).alias("median"))
+    dev = hist.join(med, "productCode").select(
+        "productCode", F.abs(F.col("quantity") - F.col("median")).alias("_dev"), "_rows", "median"
+    )
+    mad = dev.groupBy("productCode", "median").agg(F.percentile("_dev", 0.5, F.col("_rows")).alias("mad"))
+    scored = facts.join(mad, "productCode")
+    distance = F.abs(F.col("quantity") - F.col("median"))
+    outlier = ((F.col("mad") > 0) & (distance > F.lit(mad_factor) * F.col("mad"))) | (
+        (F.col("mad") == 0) & (distance > F.lit(flat_tolerance))
     )
     return scored.where(outlier).select(
         "productCode", "date", "sellerID", "nutsCode", "quantity", "median", "mad"

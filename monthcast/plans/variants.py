@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from monthcast.functions.calendar import month_name
 from monthcast.operators.ingest import load_products, parsed_homologations, parsed_sales
-from monthcast.operators.measures import monthly_stats, with_month
+from monthcast.operators.measures import (
+    merge_partials,
+    monthly_stats,
+    seller_partials,
+    stats_from_partials,
+    with_month,
+)
 from monthcast.operators.selection import dedup_by_key, filter_as_of, filter_market
 from monthcast.operators.series import SERIES_COLUMNS, month_spine, zero_fill
 from monthcast.plans.profile_job import (
@@ -109,16 +115,20 @@ def series_run_diff(
 ) -> DataFrame:
     """Product-months whose profile changed between two run dates.
 
-    One scan serves both cutoffs: a sale dated on or before the earlier date
-    counts in both runs, a later one only in the second.
+    One scan serves both cutoffs: sales are reduced to per-seller partials
+    split by whether they fall on or before the earlier date; early partials
+    count in both runs, late ones only in the second, so only the partials --
+    never raw sales -- are duplicated.
     """
     if before >= after:
         raise ValueError("the first run date must be before the second")
     products = selected_products(inputs, brand)
     sales = selected_sales(inputs, products, market, after)
-    runs = F.when(F.col("date") <= F.lit(before), F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(2)))
-    facts = with_month(sales.withColumn("run", F.explode(runs)))
-    stats = monthly_stats(facts, top_n, keys=["run", "productCode", "monthNum"])
+    facts = with_month(sales.withColumn("_early", F.col("date") <= F.lit(before)))
+    partials = seller_partials(facts, ["productCode", "monthNum", "_early"])
+    runs = F.when(F.col("_early"), F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(2)))
+    per_run = merge_partials(partials.withColumn("run", F.explode(runs)), ["run", "productCode", "monthNum"])
+    stats = stats_from_partials(per_run, top_n, keys=["run", "productCode", "monthNum"])
     spine = month_spine(products).withColumn("run", F.explode(F.array(F.lit(1), F.lit(2))))
     dense = zero_fill(spine, stats, keys=("run", "id", "monthNum"), stat_keys=("run", "productCode", "monthNum"))
     cols = ["transactionsCount", "totalSales", "minSale", "maxSale", "topSellers"]

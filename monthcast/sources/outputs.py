@@ -61,9 +61,8 @@ def read_committed(spark: SparkSession, output_path: str) -> DataFrame:
 
 def scratch_root(spark: SparkSession) -> str:
     """The cluster's shared scratch folder: the session's ``spark.checkpoint.dir``."""
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
-        "spark.checkpoint.dir", None
-    )
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
     return root

@@ -94,3 +94,17 @@ def read_csv_flat(spark: SparkSession, path: str) -> DataFrame:
         .otherwise(F.transform(F.split(sellers, ",", -1), lambda x: F.when(x != NULL_SELLER, x)))
         .alias("topSellers"),
     )
+
+
+def write_csv(profiles: DataFrame, path: str, layout: str = "nested") -> None:
+    """Write profiles as CSV to a new folder: ``nested`` (id + JSON cell, no header) or ``flat``.
+
+    ``nested`` expects the output of ``nest_series``; ``flat`` the long
+    twelve-rows-per-product table.
+    """
+    if layout == "nested":
+        write_csv_nested(profiles, path)
+    elif layout == "flat":
+        write_csv_flat(profiles, path)
+    else:
+        raise ValueError(f"layout must be 'nested' or 'flat', got {layout!r}")

@@ -249,3 +249,51 @@ def model_series(model_products: DataFrame, selected_sales: DataFrame) -> DataFr
         {"totalSales": zero, "transactionsCount": zero, "productsSold": zero},
     )
 
+
+
+def price_profile(facts: DataFrame) -> DataFrame:
+    """Unit prices per product and month of the year, from rows with a finite price.
+
+    The profile job never uses price; this report shows what units sold for:
+    smallest, largest, mean and median unit price over priced rows, and the
+    unit-weighted price over rows with a positive quantity (NULL when there
+    are none). The exact median keeps one counter per distinct price of a
+    group, not one per row.
+    """
+    price = F.col("pricePerUnit")
+    finite = ~F.isnan(price) & (F.abs(price) != F.lit(float("inf")))
+    priced = facts.where(finite)
+    q = F.col("quantity")
+    positive = q > 0
+    return priced.groupBy("productCode", "monthNum").agg(
+        F.count(F.lit(1)).alias("pricedRows"),
+        F.min(price).alias("minPrice"),
+        F.max(price).alias("maxPrice"),
+        F.avg(price).alias("meanPrice"),
+        F.median(price).alias("medianPrice"),
+        (F.sum(F.when(positive, price * q.cast("double"))) / F.sum(F.when(positive, q.cast("double")))).alias(
+            "unitWeightedPrice"
+        ),
+    )
+
+
+def brand_market_share(catalogue_sales: DataFrame, brand_products: DataFrame) -> DataFrame:
+    """A brand's share of catalogue net units per country market and month of the year.
+
+    ``catalogue_sales`` are parsed sales of catalogue products;
+    ``brand_products`` the brand's selected product ids. One pass: each sale
+    is marked as the brand's or not and both sums come from one aggregation.
+    """
+    marked = catalogue_sales.where(F.length("nutsCode") >= 2).join(
+        brand_products.select(F.col("id").alias("productCode"), F.lit(True).alias("_brand")), "productCode", "left"
+    )
+    q = F.col("quantity")
+    grouped = marked.groupBy(
+        F.upper(F.substring("nutsCode", 1, 2)).alias("country"), F.month("date").alias("monthNum")
+    ).agg(
+        F.coalesce(F.sum(F.when(F.col("_brand"), q)), F.lit(0).cast("bigint")).alias("brandUnits"),
+        F.sum(q).alias("allUnits"),
+    )
+    return grouped.withColumn(
+        "share", F.when(F.col("allUnits") != 0, F.col("brandUnits") / F.col("allUnits"))
+    )

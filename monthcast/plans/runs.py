@@ -573,3 +573,18 @@ def incremental_series_refresh(
     incremental.merge_deliveries(inputs, *args, delivered_cutoff)
     incremental.merge_deliveries(inputs, *args, delivered_cutoff)
     return incremental.read_store(inputs, store)
+
+
+def price_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unit-price profile per product and month of the year over the whole feed."""
+    return reports.price_profile(_facts(spark, tables_dir))
+
+
+def brand_market_share(
+    spark: SparkSession, tables_dir: str, brand: str = EXAMPLE["brand"], run_date: dt.date = EXAMPLE["run_date"]
+) -> DataFrame:
+    """The brand's share of catalogue net units per country and month of the year up to the cutoff."""
+    inputs = ProfileInputs.from_folder(spark, tables_dir)
+    ids = _products(spark, tables_dir).select(F.col("id").alias("productCode")).distinct()
+    sales = _scoped(spark, tables_dir, "", run_date).join(ids, "productCode", "left_semi")
+    return reports.brand_market_share(sales, profile_job.selected_products(inputs, brand))

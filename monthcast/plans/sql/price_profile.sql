@@ -1,0 +1,9 @@
+-- Unit prices per product and month of the year over rows with a finite price.
+SELECT productCode, CAST(month(date) AS INTEGER) AS monthNum, count(*) AS pricedRows,
+       min(pricePerUnit) AS minPrice, max(pricePerUnit) AS maxPrice, avg(pricePerUnit) AS meanPrice,
+       median(pricePerUnit) AS medianPrice,
+       sum(pricePerUnit * quantity) FILTER (WHERE quantity > 0)
+           / sum(CAST(quantity AS DOUBLE)) FILTER (WHERE quantity > 0) AS unitWeightedPrice
+FROM sales_ok
+WHERE productCode IS NOT NULL AND isfinite(pricePerUnit)
+GROUP BY 1, 2

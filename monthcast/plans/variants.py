@@ -26,7 +26,6 @@ from monthcast.operators.selection import dedup_by_key, filter_as_of, filter_mar
 from monthcast.operators.series import SERIES_COLUMNS, month_spine, zero_fill
 from monthcast.plans.profile_job import (
     ProfileInputs,
-    brand_market_series,
     raw_cutoff_prefilter,
     selected_products,
     selected_sales,
@@ -147,9 +146,3 @@ def series_run_diff(
         F.col("totalSales_1").alias("totalBefore"), F.col("totalSales_2").alias("totalAfter"),
         (~F.col("topSellers_1").eqNullSafe(F.col("topSellers_2"))).alias("sellersChanged"),
     )
-
-
-def series_for(inputs: ProfileInputs, brand: str, market: str, run_date: dt.date, top_n: int) -> DataFrame:
-    """The lenient job, for composing reports on top of it."""
-    return brand_market_series(inputs, brand, market, run_date, top_n, strict=False)
-

@@ -53,8 +53,13 @@ def start_profile_stream(
     store_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = 1,
+    compact_every: int = 20,
 ) -> StreamingQuery:
-    """Start (or resume) the profile upkeep over everything that has landed."""
+    """Start (or resume) the profile upkeep over everything that has landed.
+
+    Every ``compact_every`` micro-batches both logs are folded into snapshots,
+    which keeps each batch's reads bounded.
+    """
     products = selected_products(static_inputs, brand).select(F.col("id").alias("productCode"))
     sales = filter_as_of(filter_market(parsed_sales(sales_stream(spark, landing_dir, max_files_per_trigger)), market),
                          run_date)
@@ -69,6 +74,9 @@ def start_profile_stream(
         latest = changelog.current(spark, partials_path, PARTIAL_KEYS).join(touched, PRODUCT_MONTH, "left_semi")
         changelog.append_changes(stats_from_partials(latest, top_n), profiles_path, batch_id)
         changed.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            changelog.compact(spark, partials_path, PARTIAL_KEYS, batch_id)
+            changelog.compact(spark, profiles_path, PRODUCT_MONTH, batch_id)
 
     return (
         partials.writeStream.outputMode("update")

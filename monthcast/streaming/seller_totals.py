@@ -16,17 +16,26 @@ KEYS = ["productCode", "monthNum", "sellerID"]
 
 
 def start_seller_totals(spark: SparkSession, landing_dir: str, table_path: str, checkpoint_dir: str,
-                        max_files_per_trigger: int | None = 1) -> StreamingQuery:
-    """Aggregate the stream in state; each micro-batch logs the totals it changed."""
+                        max_files_per_trigger: int | None = 1, compact_every: int = 20) -> StreamingQuery:
+    """Aggregate the stream in state; each micro-batch logs the totals it changed.
+
+    Every ``compact_every`` micro-batches the log is folded into a snapshot.
+    """
     raw = sales_stream(spark, landing_dir, max_files_per_trigger)
     facts = load_sales(raw).where(~F.col("parseError") & F.col("productCode").isNotNull())
     totals = facts.groupBy("productCode", F.month("date").alias("monthNum"), "sellerID").agg(
         F.sum("quantity").alias("sellerTotal"), F.count(F.lit(1)).alias("transactionsCount")
     )
+
+    def on_batch(changed: DataFrame, batch_id: int) -> None:
+        changelog.append_changes(changed, table_path, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            changelog.compact(spark, table_path, KEYS, batch_id)
+
     return (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", os.path.join(checkpoint_dir, "seller-totals"))
-        .foreachBatch(lambda df, batch_id: changelog.append_changes(df, table_path, batch_id))
+        .foreachBatch(on_batch)
         .trigger(availableNow=True)
         .start()
     )

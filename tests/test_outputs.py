@@ -99,3 +99,22 @@ def test_interrupted_run_is_never_read(spark, scratch):
     back = outputs.read_committed(spark, path)
     assert spark_rows(back) == spark_rows(series)
     assert back.groupBy("id", "monthNum").count().where("count > 1").count() == 0
+
+
+def test_change_log_newest_row_and_compaction(spark, scratch):
+    from monthcast.streaming import changelog
+
+    path = os.path.join(scratch, "log")
+    def rows(data):
+        return spark.createDataFrame(data, "k string, v bigint")
+
+    changelog.append_changes(rows([("a", 1), ("b", 1)]), path, 0)
+    changelog.append_changes(rows([("a", 2)]), path, 1)
+    changelog.append_changes(rows([("a", 2)]), path, 1)  # a replayed batch
+    assert {r["k"]: r["v"] for r in changelog.current(spark, path, ["k"]).collect()} == {"a": 2, "b": 1}
+    changelog.compact(spark, path, ["k"], 1)
+    changelog.append_changes(rows([("b", 5), ("c", 7)]), path, 2)
+    assert {r["k"]: r["v"] for r in changelog.current(spark, path, ["k"]).collect()} == {"a": 2, "b": 5, "c": 7}
+    changelog.compact(spark, path, ["k"], 2)
+    changelog.compact(spark, path, ["k"], 2)
+    assert {r["k"]: r["v"] for r in changelog.current(spark, path, ["k"]).collect()} == {"a": 2, "b": 5, "c": 7}

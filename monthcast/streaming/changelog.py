@@ -69,10 +69,18 @@ def _snapshot(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
     return outputs.read_committed(spark, _snapshots(path)), covered
 
 
-def current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The newest row of every key (rows of one batch for one key are identical)."""
+def current(spark: SparkSession, path: str, keys: Sequence[str], upto_batch: int | None = None) -> DataFrame:
+    """The newest row of every key (rows of one batch for one key are identical).
+
+    ``upto_batch`` reads the table as it was after that batch, ignoring later
+    (possibly half-written) ones.
+    """
     snapshot, covered = _snapshot(spark, path)
+    if upto_batch is not None and snapshot is not None and covered > upto_batch:
+        raise ValueError(f"batch {upto_batch} is already folded into a snapshot")
     recent = spark.read.parquet(_log(path)).where(F.col("_batch") > F.lit(covered))
+    if upto_batch is not None:
+        recent = recent.where(F.col("_batch") <= F.lit(int(upto_batch)))
     rows = recent if snapshot is None else snapshot.unionByName(recent)
     values = [c for c in rows.columns if c not in (*keys, "_batch")]
     newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))

@@ -1,16 +1,18 @@
 """Refresh stored profiles with newly delivered sales instead of rebuilding them.
 
-The store keeps two tables, each written as committed versions (see
-``monthcast.sources.outputs``):
+The store keeps two keyed change logs (see ``monthcast.streaming.changelog``):
 
 * ``seller_partials``: per (product, month, seller) mergeable moments, and
-* ``profiles``: the dense twelve-month profiles,
-
-plus a ``merges`` log of the delivery windows already applied. A merge
-aggregates only the new deliveries, merges their partials into the stored
-ones, recomputes the product-months they touch and writes a new version in
-which every other row is carried over unchanged. Applying a window that is
-already in the log does nothing.
+* ``profiles``: the dense twelve-month profiles per (product, month),
+
+plus a ``merges`` table of the delivery windows already applied, each with
+the log batch it wrote. A merge aggregates only the new deliveries, merges
+their partials into the stored partials of the product-months they touch,
+recomputes those product-months and appends just them to the logs; every
+other row stays as stored. Applying a window that is already recorded does
+nothing. A merge that stopped before it was recorded is redone under the same
+batch number, reading the store as it was before that batch, so it never
+counts deliveries twice.
 """
 
 from __future__ import annotations
@@ -30,7 +32,12 @@ from monthcast.operators.measures import (
 )
 from monthcast.operators.series import SERIES_COLUMNS, month_spine, zero_fill
 from monthcast.plans.profile_job import ProfileInputs, selected_products, selected_sales
-from monthcast.sources import outputs
+from monthcast.streaming import changelog
+
+PARTIAL_KEYS = [*PRODUCT_MONTH, "sellerID"]
+PROFILE_KEYS = ["id", "monthNum"]
+
+_MERGES_SCHEMA = "deliveredFrom timestamp, deliveredBefore timestamp, batch bigint, mergedAt timestamp"
 
 
 def _paths(store_dir: str) -> dict[str, str]:
@@ -46,31 +53,30 @@ def _deliveries(inputs: ProfileInputs, start: dt.datetime | None, end: dt.dateti
     return ProfileInputs(inputs.products, inputs.homologations, sales)
 
 
-def _log_merge(inputs: ProfileInputs, store_dir: str, start, end) -> None:
-    spark = inputs.sales.sparkSession
-    row = spark.createDataFrame(
-        [(start, end, dt.datetime.now(dt.timezone.utc))],
-        "deliveredFrom timestamp, deliveredBefore timestamp, mergedAt timestamp",
-    )
-    row.coalesce(1).write.mode("append").parquet(_paths(store_dir)["merges"])
+def merged_windows(inputs: ProfileInputs, store_dir: str) -> DataFrame:
+    """The delivery windows applied so far, with the log batch each one wrote."""
+    return inputs.sales.sparkSession.read.schema(_MERGES_SCHEMA).parquet(_paths(store_dir)["merges"])
 
 
-def merged_windows(inputs: ProfileInputs, store_dir: str) -> DataFrame:
-    return inputs.sales.sparkSession.read.parquet(_paths(store_dir)["merges"])
+def _record(inputs: ProfileInputs, store_dir: str, start, end, batch: int) -> None:
+    row = inputs.sales.sparkSession.createDataFrame(
+        [(start, end, batch, dt.datetime.now(dt.timezone.utc))], _MERGES_SCHEMA
+    )
+    row.coalesce(1).write.mode("append").parquet(_paths(store_dir)["merges"])
 
 
 def build_store(inputs: ProfileInputs, brand: str, market: str, run_date: dt.date, top_n: int,
                 store_dir: str, delivered_before: dt.datetime) -> None:
-    """Build the stored tables from deliveries before ``delivered_before``."""
+    """Build the stored tables (log batch 0) from deliveries before ``delivered_before``."""
+    paths = _paths(store_dir)
     early = _deliveries(inputs, None, delivered_before)
     products = selected_products(inputs, brand)
     partials = seller_partials(with_month(selected_sales(early, products, market, run_date)))
-    paths = _paths(store_dir)
-    outputs.write_committed(partials, paths["seller_partials"])
-    stored = outputs.read_committed(inputs.sales.sparkSession, paths["seller_partials"])
+    changelog.append_changes(partials, paths["seller_partials"], 0)
+    stored = changelog.current(inputs.sales.sparkSession, paths["seller_partials"], PARTIAL_KEYS, upto_batch=0)
     profiles = zero_fill(month_spine(products), stats_from_partials(stored, top_n)).select(*SERIES_COLUMNS)
-    outputs.write_committed(profiles, paths["profiles"])
-    _log_merge(inputs, store_dir, None, delivered_before)
+    changelog.append_changes(profiles, paths["profiles"], 0)
+    _record(inputs, store_dir, None, delivered_before, 0)
 
 
 def merge_deliveries(inputs: ProfileInputs, brand: str, market: str, run_date: dt.date, top_n: int,
@@ -78,30 +84,33 @@ def merge_deliveries(inputs: ProfileInputs, brand: str, market: str, run_date: d
     """Upsert the product-months touched by deliveries in [from, before); False if already merged."""
     spark = inputs.sales.sparkSession
     paths = _paths(store_dir)
-    seen = merged_windows(inputs, store_dir).where(
-        (F.col("deliveredFrom") == F.lit(delivered_from))
+    windows = merged_windows(inputs, store_dir)
+    seen = windows.where(
+        F.col("deliveredFrom").eqNullSafe(F.lit(delivered_from).cast("timestamp"))
         & F.col("deliveredBefore").eqNullSafe(F.lit(delivered_before).cast("timestamp"))
     )
     if seen.limit(1).count():
         return False
+    batch = windows.agg(F.max("batch")).first()[0] + 1
+
     products = selected_products(inputs, brand)
     new = _deliveries(inputs, delivered_from, delivered_before)
     delta = seller_partials(with_month(selected_sales(new, products, market, run_date)))
-    old = outputs.read_committed(spark, paths["seller_partials"])
-    partials = merge_partials(old.unionByName(delta))
-    outputs.write_committed(partials, paths["seller_partials"])
-
-    stored = outputs.read_committed(spark, paths["seller_partials"])
     touched = delta.select(*PRODUCT_MONTH).distinct()
+    before = changelog.current(spark, paths["seller_partials"], PARTIAL_KEYS, upto_batch=batch - 1)
+    merged = merge_partials(before.join(touched, PRODUCT_MONTH, "left_semi").unionByName(delta))
+    changelog.append_changes(merged, paths["seller_partials"], batch)
+
+    stored = changelog.current(spark, paths["seller_partials"], PARTIAL_KEYS, upto_batch=batch)
     fresh = stats_from_partials(stored.join(touched, PRODUCT_MONTH, "left_semi"), top_n)
     keys = touched.select(F.col("productCode").alias("id"), "monthNum")
-    recomputed = zero_fill(month_spine(products).join(keys, ["id", "monthNum"], "left_semi"), fresh)
-    profiles = outputs.read_committed(spark, paths["profiles"])
-    kept = profiles.join(keys, ["id", "monthNum"], "left_anti").select(*SERIES_COLUMNS)
-    outputs.write_committed(kept.unionByName(recomputed.select(*SERIES_COLUMNS)), paths["profiles"])
-    _log_merge(inputs, store_dir, delivered_from, delivered_before)
+    spine = month_spine(products).join(keys, PROFILE_KEYS, "left_semi")
+    changelog.append_changes(zero_fill(spine, fresh).select(*SERIES_COLUMNS), paths["profiles"], batch)
+    _record(inputs, store_dir, delivered_from, delivered_before, batch)
     return True
 
 
 def read_store(inputs: ProfileInputs, store_dir: str) -> DataFrame:
-    return outputs.read_committed(inputs.sales.sparkSession, _paths(store_dir)["profiles"]).select(*SERIES_COLUMNS)
+    """The stored dense profiles: the newest row of every (id, monthNum)."""
+    spark = inputs.sales.sparkSession
+    return changelog.current(spark, _paths(store_dir)["profiles"], PROFILE_KEYS).select(*SERIES_COLUMNS)

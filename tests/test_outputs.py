@@ -118,3 +118,28 @@ def test_change_log_newest_row_and_compaction(spark, scratch):
     changelog.compact(spark, path, ["k"], 2)
     changelog.compact(spark, path, ["k"], 2)
     assert {r["k"]: r["v"] for r in changelog.current(spark, path, ["k"]).collect()} == {"a": 2, "b": 5, "c": 7}
+
+
+def test_incremental_merge_equals_full_run_and_survives_a_half_merge(spark, scratch):
+    import datetime as dt
+    import decimal
+
+    from monthcast.streaming import changelog, incremental
+    from tests.fixtures import LOADED, SALES, sale_row, sales_frame
+
+    early = [sale_row(*r, loaded=LOADED - dt.timedelta(days=30)) for r in SALES[:8]]
+    late = [sale_row(*r, loaded=LOADED + dt.timedelta(days=1)) for r in SALES[8:]]
+    base = golden_inputs(spark)
+    inputs = ProfileInputs(base.products, base.homologations, sales_frame(spark, early + late))
+    full = brand_market_series(inputs, "acme", "it", "20170630", 2, strict=False)
+    store = os.path.join(scratch, "store")
+    args = ("acme", "it", dt.date(2017, 6, 30), 2, store)
+    incremental.build_store(inputs, *args, LOADED)
+    # A merge that stopped after writing part of its log batch, before recording itself.
+    half = spark.createDataFrame([("P2", 3, "S2", 1, 6, decimal.Decimal(36), 6, 6)],
+                                 "productCode string, monthNum int, sellerID string, _n bigint, _s1 bigint, "
+                                 "_s2 decimal(38,0), _minpos bigint, _max bigint")
+    changelog.append_changes(half, os.path.join(store, "seller_partials"), 1)
+    assert incremental.merge_deliveries(inputs, *args, LOADED) is True
+    assert incremental.merge_deliveries(inputs, *args, LOADED) is False
+    assert spark_rows(incremental.read_store(inputs, store)) == spark_rows(full)

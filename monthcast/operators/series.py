@@ -24,6 +24,7 @@ def empty_stats() -> dict[str, Column]:
         "topSellers": F.array().cast("array<string>"),
     }
 
+
 SERIES_COLUMNS = ["id", "name", "monthNum", *STATS_COLUMNS]
 
 

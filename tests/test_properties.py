@@ -98,3 +98,23 @@ def test_flagship_plan_scans_sales_once_without_python(spark, sf0001):
     assert plan.count("cross_sales.parquet") == 1, plan
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert python_node not in plan
+
+
+def test_repeated_approvals_change_nothing(spark, sf0001):
+    inputs = ProfileInputs.from_folder(spark, sf0001)
+    doubled = ProfileInputs(inputs.products, inputs.homologations.unionByName(inputs.homologations), inputs.sales)
+    a = brand_market_series(inputs, "Velora", "it", RUN, 3, strict=False).collect()
+    b = brand_market_series(doubled, "Velora", "it", RUN, 3, strict=False).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_flagship_scan_is_pruned_and_filtered(spark, sf0001):
+    series = runs.brand_market_series_nested(spark, sf0001)
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        series.explain("formatted")
+    plan = buffer.getvalue()
+    sales_scan = next(block for block in plan.split("\n\n") if "cross_sales.parquet" in block)
+    assert "LessThanOrEqual(date,20170631)" in sales_scan
+    for unused in ("sellerName", "sellerTown", "country", "loadedAt"):
+        assert unused not in sales_scan.split("ReadSchema:")[1]

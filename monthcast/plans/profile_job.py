@@ -21,9 +21,7 @@ from pyspark.sql import functions as F
 
 from monthcast.operators.ingest import (
     homologation_parse_errors,
-    load_homologations,
     load_products,
-    load_sales,
     parsed_homologations,
     parsed_sales,
     sales_parse_errors,
@@ -102,8 +100,8 @@ def check_parse_errors(inputs: ProfileInputs) -> None:
     Each probe stops at the first bad row it finds; a clean input costs one
     parse pass over the approvals and the feed.
     """
-    bad_h = load_homologations(inputs.homologations).where(F.col("parseError")).limit(1).count()
-    bad_s = load_sales(inputs.sales).where(F.col("parseError")).limit(1).count()
+    bad_h = homologation_parse_errors(inputs.homologations).limit(1).count()
+    bad_s = sales_parse_errors(inputs.sales).limit(1).count()
     if bad_h or bad_s:
         raise ParseErrorsFound(
             "input rows fail to parse"

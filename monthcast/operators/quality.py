@@ -11,7 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthcast.functions.parsing import split_vehicle
-from monthcast.operators.ingest import load_homologations, sales_with_reason
+from monthcast.operators.ingest import (
+    homologation_parse_errors,
+    load_homologations,
+    parsed_homologations,
+    sales_with_reason,
+)
 from monthcast.operators.selection import dedup_by_key
 from monthcast.sources.tables import RAW_SALES_COLUMNS
 
@@ -130,10 +135,9 @@ def orphan_homologations(products: DataFrame, homologations: DataFrame) -> DataF
 
 def unhomologated_products(products: DataFrame, homologations: DataFrame) -> DataFrame:
     """Catalogue products without any parseable approval, with their broken approvals."""
-    loaded = load_homologations(homologations)
-    usable = loaded.where(~F.col("parseError")).select(F.col("productCode").alias("id"))
+    usable = parsed_homologations(homologations).select(F.col("productCode").alias("id"))
     broken = (
-        loaded.where(F.col("parseError"))
+        homologation_parse_errors(homologations)
         .groupBy(F.col("productCode").alias("id"))
         .agg(F.count(F.lit(1)).alias("brokenApprovals"))
     )

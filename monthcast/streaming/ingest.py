@@ -14,7 +14,7 @@ import os
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from monthcast.operators.ingest import TYPED_SALES_COLUMNS, load_sales, sales_parse_errors
+from monthcast.operators.ingest import parsed_sales, sales_parse_errors
 from monthcast.streaming.sources import run_to_end, sales_stream
 
 
@@ -29,7 +29,7 @@ def start_sales_ingest(
 ) -> list[StreamingQuery]:
     """Start (or resume) the ingest; returns the typed and the quarantine query."""
     raw = sales_stream(spark, landing_dir, max_files_per_trigger)
-    typed = load_sales(raw).where("NOT parseError").select(*TYPED_SALES_COLUMNS)
+    typed = parsed_sales(raw)
     rejected = sales_parse_errors(raw)
 
     def start(df, path, name):

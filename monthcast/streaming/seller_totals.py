@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from monthcast.operators.ingest import load_sales
+from monthcast.operators.ingest import parsed_sales
 from monthcast.streaming import changelog
 from monthcast.streaming.sources import sales_stream
 
@@ -22,7 +22,7 @@ def start_seller_totals(spark: SparkSession, landing_dir: str, table_path: str,
     Every ``compact_every`` micro-batches the log is folded into a snapshot.
     """
     raw = sales_stream(spark, landing_dir, max_files_per_trigger)
-    facts = load_sales(raw).where(~F.col("parseError") & F.col("productCode").isNotNull())
+    facts = parsed_sales(raw).where(F.col("productCode").isNotNull())
     totals = facts.groupBy("productCode", F.month("date").alias("monthNum"), "sellerID").agg(
         F.sum("quantity").alias("sellerTotal"), F.count(F.lit(1)).alias("transactionsCount")
     )

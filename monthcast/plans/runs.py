@@ -312,7 +312,10 @@ def profile_requests_batch(
         today or dt.date.today(),
     )
     path = output_dir or outputs.fresh_folder(spark, "profile-requests")
-    result.write.mode("errorifexists").partitionBy("requestId").parquet(path)
+    # One writer per request: a request's result is bounded by its catalogue
+    # (products x 12), and this keeps one file per request instead of one per
+    # task and request.
+    result.repartition("requestId").write.mode("errorifexists").partitionBy("requestId").parquet(path)
     written = spark.read.parquet(path).withColumn("requestId", F.col("requestId").cast("bigint"))
     return written.select(*result.columns)
 

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from monthcast.functions.calendar import utc_day
 from monthcast.operators.ingest import parsed_sales
-from monthcast.streaming.sources import sales_stream
+from monthcast.streaming.sources import sales_stream, state_partitions
 
 _DAY_SECONDS = 86_400
 
@@ -36,7 +36,9 @@ def _utc_midnight(day: F.Column) -> F.Column:
 
 
 def start_daily_totals(spark: SparkSession, landing_dir: str, sink_path: str, checkpoint_dir: str,
-                       lateness_days: int = 7, max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                       lateness_days: int = 7, max_files_per_trigger: int | None = 1,
+                       partitions: int | None = None) -> StreamingQuery:
+    """Start (or resume) the daily totals; ``partitions`` sets the state partitions on first start."""
     sales = parsed_sales(sales_stream(spark, landing_dir, max_files_per_trigger)).where(F.length("nutsCode") >= 2)
     sale_start = _utc_midnight(F.col("date"))
     on_time = F.col("loadedAt") <= sale_start + F.make_dt_interval(F.lit(int(lateness_days)))
@@ -51,13 +53,14 @@ def start_daily_totals(spark: SparkSession, landing_dir: str, sink_path: str, ch
         .groupBy("country", "saleDate", "eventDay")
         .agg(F.sum("quantity").alias("totalSales"), F.count(F.lit(1)).alias("transactionsCount"))
     )
-    return (
-        daily.writeStream.outputMode("append").format("parquet")
-        .option("path", sink_path)
-        .option("checkpointLocation", os.path.join(checkpoint_dir, "daily-totals"))
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_partitions(spark, partitions):
+        return (
+            daily.writeStream.outputMode("append").format("parquet")
+            .option("path", sink_path)
+            .option("checkpointLocation", os.path.join(checkpoint_dir, "daily-totals"))
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def open_days(spark: SparkSession, checkpoint_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from monthcast.operators.selection import filter_as_of, filter_market
 from monthcast.operators.series import SERIES_COLUMNS, month_spine, zero_fill
 from monthcast.plans.profile_job import ProfileInputs, selected_products
 from monthcast.streaming import changelog
-from monthcast.streaming.sources import sales_stream
+from monthcast.streaming.sources import sales_stream, state_partitions
 
 PARTIAL_KEYS = [*PRODUCT_MONTH, "sellerID"]
 
@@ -54,11 +54,13 @@ def start_profile_stream(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = 1,
     compact_every: int = 20,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Start (or resume) the profile upkeep over everything that has landed.
 
     Every ``compact_every`` micro-batches both logs are folded into snapshots,
-    which keeps each batch's reads bounded.
+    which keeps each batch's reads bounded. ``partitions`` sets the query's
+    state partitions when it first starts.
     """
     products = selected_products(static_inputs, brand).select(F.col("id").alias("productCode"))
     sales = filter_as_of(filter_market(parsed_sales(sales_stream(spark, landing_dir, max_files_per_trigger)), market),
@@ -68,23 +70,25 @@ def start_profile_stream(
     partials_path, profiles_path = _paths(store_dir)
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
+        session = changed.sparkSession
         changed = changed.persist()
         changelog.append_changes(changed, partials_path, batch_id)
         touched = changed.select(*PRODUCT_MONTH).distinct()
-        latest = changelog.current(spark, partials_path, PARTIAL_KEYS).join(touched, PRODUCT_MONTH, "left_semi")
+        latest = changelog.current(session, partials_path, PARTIAL_KEYS).join(touched, PRODUCT_MONTH, "left_semi")
         changelog.append_changes(stats_from_partials(latest, top_n), profiles_path, batch_id)
         changed.unpersist()
         if compact_every and (batch_id + 1) % compact_every == 0:
-            changelog.compact(spark, partials_path, PARTIAL_KEYS, batch_id)
-            changelog.compact(spark, profiles_path, PRODUCT_MONTH, batch_id)
-
-    return (
-        partials.writeStream.outputMode("update")
-        .option("checkpointLocation", os.path.join(checkpoint_dir, "profiles"))
-        .foreachBatch(on_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
+            changelog.compact(session, partials_path, PARTIAL_KEYS, batch_id)
+            changelog.compact(session, profiles_path, PRODUCT_MONTH, batch_id)
+
+    with state_partitions(spark, partitions):
+        return (
+            partials.writeStream.outputMode("update")
+            .option("checkpointLocation", os.path.join(checkpoint_dir, "profiles"))
+            .foreachBatch(on_batch)
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def read_profiles(spark: SparkSession, static_inputs: ProfileInputs, brand: str, store_dir: str) -> DataFrame:

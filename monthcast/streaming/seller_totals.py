@@ -10,16 +10,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from monthcast.operators.ingest import parsed_sales
 from monthcast.streaming import changelog
-from monthcast.streaming.sources import sales_stream
+from monthcast.streaming.sources import sales_stream, state_partitions
 
 KEYS = ["productCode", "monthNum", "sellerID"]
 
 
 def start_seller_totals(spark: SparkSession, landing_dir: str, table_path: str, checkpoint_dir: str,
-                        max_files_per_trigger: int | None = 1, compact_every: int = 20) -> StreamingQuery:
+                        max_files_per_trigger: int | None = 1, compact_every: int = 20,
+                        partitions: int | None = None) -> StreamingQuery:
     """Aggregate the stream in state; each micro-batch logs the totals it changed.
 
-    Every ``compact_every`` micro-batches the log is folded into a snapshot.
+    Every ``compact_every`` micro-batches the log is folded into a snapshot;
+    ``partitions`` sets the query's state partitions when it first starts.
     """
     raw = sales_stream(spark, landing_dir, max_files_per_trigger)
     facts = parsed_sales(raw).where(F.col("productCode").isNotNull())
@@ -30,15 +32,16 @@ def start_seller_totals(spark: SparkSession, landing_dir: str, table_path: str,
     def on_batch(changed: DataFrame, batch_id: int) -> None:
         changelog.append_changes(changed, table_path, batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
-            changelog.compact(spark, table_path, KEYS, batch_id)
-
-    return (
-        totals.writeStream.outputMode("update")
-        .option("checkpointLocation", os.path.join(checkpoint_dir, "seller-totals"))
-        .foreachBatch(on_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
+            changelog.compact(changed.sparkSession, table_path, KEYS, batch_id)
+
+    with state_partitions(spark, partitions):
+        return (
+            totals.writeStream.outputMode("update")
+            .option("checkpointLocation", os.path.join(checkpoint_dir, "seller-totals"))
+            .foreachBatch(on_batch)
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def read_seller_totals(spark: SparkSession, table_path: str) -> DataFrame:

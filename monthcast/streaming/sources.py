@@ -1,7 +1,10 @@
-"""Streaming reader of the sale feed's landing folder."""
+"""Streaming reader of the sale feed's landing folder and query helpers."""
 
 from __future__ import annotations
 
+import contextlib
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from monthcast.sources.tables import SALES_SCHEMA
@@ -21,3 +24,23 @@ def run_to_end(queries) -> None:
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
+
+
+@contextlib.contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Start streaming queries with ``partitions`` shuffle (and state) partitions.
+
+    A stateful query fixes its partition count in its checkpoint when it first
+    starts; the session setting is restored as soon as the query has started.
+    ``None`` keeps the session's own setting.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(int(partitions)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)

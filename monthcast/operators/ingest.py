@@ -47,7 +47,7 @@ def normalize_dates(sales: DataFrame, column: str = "date") -> DataFrame:
     return sales.select(F.col(column).alias("rawDate"), parse_yyyymmdd(column).alias("date"))
 
 
-def _sale_checks(sales: DataFrame) -> DataFrame:
+def _with_parsed_fields(sales: DataFrame) -> DataFrame:
     """Raw sale columns plus the four parsed fields under ``_``-prefixed names."""
     return sales.select(
         *RAW_SALES_COLUMNS,
@@ -73,7 +73,7 @@ def load_sales(sales: DataFrame) -> DataFrame:
     integer; ``pricePerUnit`` a double; a NULL ``nutsCode`` is an error. The
     other columns pass through unchanged.
     """
-    checked = _sale_checks(sales)
+    checked = _with_parsed_fields(sales)
     return checked.select(
         F.col("_date").alias("date"),
         "productCode", "sellerName", "sellerTown", "sellerID", "country", "nutsCode",
@@ -121,7 +121,7 @@ def sales_with_reason(sales: DataFrame) -> DataFrame:
     region ('bad_date', 'bad_quantity', 'bad_price', 'missing_region'), or
     NULL when the row parses.
     """
-    return _sale_checks(sales).withColumn("reason", _first_failure())
+    return _with_parsed_fields(sales).withColumn("reason", _first_failure())
 
 
 def sales_parse_errors(sales: DataFrame) -> DataFrame:

@@ -251,14 +251,16 @@ def model_series(model_products: DataFrame, selected_sales: DataFrame) -> DataFr
 
 
 
-def price_profile(facts: DataFrame) -> DataFrame:
+def price_profile(facts: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Unit prices per product and month of the year, from rows with a finite price.
 
     The profile job never uses price; this report shows what units sold for:
-    smallest, largest, mean and median unit price over priced rows, and the
-    unit-weighted price over rows with a positive quantity (NULL when there
-    are none). The exact median keeps one counter per distinct price of a
-    group, not one per row.
+    smallest, largest and mean unit price over priced rows, an approximate
+    median (a price of the group whose rank is within n / ``accuracy`` of the
+    middle; exact below ``accuracy`` rows), and the unit-weighted price over
+    rows with a positive quantity (NULL when there are none). The median
+    sketch keeps O(accuracy) values per group however many distinct prices a
+    hot product has.
     """
     price = F.col("pricePerUnit")
     finite = ~F.isnan(price) & (F.abs(price) != F.lit(float("inf")))
@@ -270,7 +272,7 @@ def price_profile(facts: DataFrame) -> DataFrame:
         F.min(price).alias("minPrice"),
         F.max(price).alias("maxPrice"),
         F.avg(price).alias("meanPrice"),
-        F.median(price).alias("medianPrice"),
+        F.percentile_approx(price, 0.5, accuracy).alias("approxMedianPrice"),
         (F.sum(F.when(positive, price * q.cast("double"))) / F.sum(F.when(positive, q.cast("double")))).alias(
             "unitWeightedPrice"
         ),

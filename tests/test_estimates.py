@@ -78,3 +78,33 @@ def test_sample_estimate_is_close_in_total(spark, sf001):
     exact = runs.sales_of_interest(spark, sf001, market="").where(F.length("nutsCode") >= 2).agg(
         F.sum("quantity")).first()[0]
     assert abs(est - exact) <= 0.1 * abs(exact)
+
+
+def test_price_profile_against_brute_force(spark, sf001):
+    prices = defaultdict(list)
+    positive = defaultdict(lambda: [0.0, 0])
+    facts = runs._facts(spark, sf001).select("productCode", "monthNum", "pricePerUnit", "quantity").collect()
+    for r in facts:
+        p = r["pricePerUnit"]
+        if p is None or math.isnan(p) or math.isinf(p):
+            continue
+        key = (r["productCode"], r["monthNum"])
+        prices[key].append(p)
+        if r["quantity"] > 0:
+            positive[key][0] += p * r["quantity"]
+            positive[key][1] += r["quantity"]
+    got = {(r["productCode"], r["monthNum"]): r for r in runs.price_profile(spark, sf001).collect()}
+    assert set(got) == set(prices)
+    for key, values in prices.items():
+        r = got[key]
+        ordered = sorted(values)
+        n = len(ordered)
+        assert r["pricedRows"] == n
+        assert r["minPrice"] == ordered[0] and r["maxPrice"] == ordered[-1]
+        assert math.isclose(r["meanPrice"], sum(values) / n, rel_tol=1e-9)
+        positions = [i + 1 for i, v in enumerate(ordered) if v == r["approxMedianPrice"]]
+        assert any(abs(p - math.ceil(n / 2)) <= math.ceil(n / 1000) for p in positions), key
+        if positive[key][1]:
+            assert math.isclose(r["unitWeightedPrice"], positive[key][0] / positive[key][1], rel_tol=1e-9)
+        else:
+            assert r["unitWeightedPrice"] is None

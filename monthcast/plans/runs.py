@@ -69,18 +69,22 @@ def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- ingest
 
 def load_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalogue as stored: id and name of every row."""
     return ingest.load_products(_products(spark, tables_dir))
 
 
 def load_homologations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approvals with the vehicle split into group, brand, model and model code, flagged when unsplittable."""
     return ingest.load_homologations(_homologations(spark, tables_dir))
 
 
 def load_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sale feed typed (dates, quantities, prices), each row flagged when a needed field fails to parse."""
     return ingest.load_sales(_sales(spark, tables_dir))
 
 
 def normalize_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sale's date text next to its calendar date (days past month end clamped; NULL when not a date)."""
     return ingest.normalize_dates(_sales(spark, tables_dir))
 
 
@@ -101,27 +105,33 @@ def homologation_parse_errors(spark: SparkSession, tables_dir: str, quarantine_d
 # ---------------------------------------------------------------- selection
 
 def dedup_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One catalogue row per product code; the smallest name wins, NULL first."""
     return selection.dedup_by_key(ingest.load_products(_products(spark, tables_dir)))
 
 
 def filter_brand(spark: SparkSession, tables_dir: str, brand: str = EXAMPLE["brand"]) -> DataFrame:
+    """Parsed approvals for vehicles of one brand (case-insensitive equality)."""
     return selection.filter_brand(ingest.parsed_homologations(_homologations(spark, tables_dir)), brand)
 
 
 def filter_market(spark: SparkSession, tables_dir: str, market: str = EXAMPLE["market"]) -> DataFrame:
+    """Parsed sales in one market: a case-insensitive prefix of the region code."""
     return selection.filter_market(ingest.parsed_sales(_sales(spark, tables_dir)), market)
 
 
 def filter_as_of(spark: SparkSession, tables_dir: str, run_date: dt.date = EXAMPLE["run_date"]) -> DataFrame:
+    """Parsed sales dated on or before the run date."""
     sales = profile_job.raw_cutoff_prefilter(_sales(spark, tables_dir), run_date)
     return selection.filter_as_of(ingest.parsed_sales(sales), run_date)
 
 
 def filter_month(spark: SparkSession, tables_dir: str, month: int = 2) -> DataFrame:
+    """Parsed sales in one month of the year, from every year."""
     return selection.filter_month(ingest.parsed_sales(_sales(spark, tables_dir)), month)
 
 
 def products_of_interest(spark: SparkSession, tables_dir: str, brand: str = EXAMPLE["brand"]) -> DataFrame:
+    """Catalogue products approved for at least one vehicle of the brand, each once."""
     return profile_job.selected_products(ProfileInputs.from_folder(spark, tables_dir), brand)
 
 
@@ -132,6 +142,7 @@ def sales_of_interest(
     market: str = EXAMPLE["market"],
     run_date: dt.date = EXAMPLE["run_date"],
 ) -> DataFrame:
+    """Parsed sales in the market up to the run date of the brand's approved products."""
     inputs = ProfileInputs.from_folder(spark, tables_dir)
     return profile_job.selected_sales(inputs, profile_job.selected_products(inputs, brand), market, run_date)
 
@@ -139,38 +150,47 @@ def sales_of_interest(
 # ---------------------------------------------------------------- measures
 
 def monthly_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net units per product and month of the year over the whole feed."""
     return measures.monthly_total(_facts(spark, tables_dir))
 
 
 def monthly_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale rows per product and month of the year over the whole feed."""
     return measures.monthly_count(_facts(spark, tables_dir))
 
 
 def monthly_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean units per sale per product and month of the year."""
     return measures.monthly_avg(_facts(spark, tables_dir))
 
 
 def monthly_std(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sample standard deviation of units per sale per product and month of the year."""
     return measures.monthly_std(_facts(spark, tables_dir))
 
 
 def monthly_min_positive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Smallest positive sale per product and month of the year (0 when none)."""
     return measures.monthly_min_positive(_facts(spark, tables_dir))
 
 
 def monthly_max(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Largest sale quantity per product and month of the year, returns included."""
     return measures.monthly_max(_facts(spark, tables_dir))
 
 
 def seller_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net units and rows per seller within each product and month of the year."""
     return measures.seller_totals(_facts(spark, tables_dir))
 
 
 def top_sellers(spark: SparkSession, tables_dir: str, top_n: int = EXAMPLE["top_n"]) -> DataFrame:
+    """The N sellers with the most net units per product and month of the year, best first."""
     return measures.top_sellers(_facts(spark, tables_dir), top_n)
 
 
 def monthly_stats(spark: SparkSession, tables_dir: str, top_n: int = EXAMPLE["top_n"]) -> DataFrame:
+    """The full statistics record per product and month of the year, months with sales only."""
     return measures.monthly_stats(_facts(spark, tables_dir), top_n)
 
 
@@ -203,6 +223,7 @@ def enrich_left(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def month_spine(spark: SparkSession, tables_dir: str, brand: str = EXAMPLE["brand"]) -> DataFrame:
+    """Twelve month rows for every product approved for the brand."""
     return series.month_spine(products_of_interest(spark, tables_dir, brand))
 
 
@@ -269,16 +290,19 @@ def brand_market_series_lenient(
 
 
 def brand_market_series_nested(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    """The lenient job's profiles nested: one row per product with a month-keyed map."""
     return series.nest_series(_series(spark, tables_dir, strict=False, **params))
 
 
 def series_csv_export_nested(spark: SparkSession, tables_dir: str, output_dir: str | None = None, **params) -> DataFrame:
+    """Nested profiles written as CSV (id and one JSON cell, no header) and read back."""
     path = output_dir or outputs.fresh_folder(spark, "profiles-csv-nested")
     csv_export.write_csv_nested(brand_market_series_nested(spark, tables_dir, **params), path)
     return csv_export.read_csv_nested(spark, path)
 
 
 def series_csv_export_flat(spark: SparkSession, tables_dir: str, output_dir: str | None = None, **params) -> DataFrame:
+    """Long profiles written as CSV with a header and read back with their types."""
     path = output_dir or outputs.fresh_folder(spark, "profiles-csv-flat")
     csv_export.write_csv_flat(_series(spark, tables_dir, strict=False, **params), path)
     return csv_export.read_csv_flat(spark, path)
@@ -296,6 +320,7 @@ def series_job_rerun(spark: SparkSession, tables_dir: str, output_dir: str | Non
 
 
 def profile_request_validation(spark: SparkSession, tables_dir: str, today: dt.date | None = None) -> DataFrame:
+    """Each profile request with its resolved run date and an 'ok' or 'bad_run_date' status."""
     requests = read_requests(spark, table_path(tables_dir, "profile_requests"))
     return request_plans.validate_requests(requests, today or dt.date.today())
 
@@ -323,28 +348,34 @@ def profile_requests_batch(
 # ---------------------------------------------------------------- quality
 
 def input_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of every data problem in the three raw inputs."""
     return quality.input_quality_report(
         _products(spark, tables_dir), _homologations(spark, tables_dir), _sales(spark, tables_dir)
     )
 
 
 def duplicate_product_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue codes listed more than once, with their row and name counts."""
     return quality.duplicate_product_ids(_products(spark, tables_dir))
 
 
 def duplicate_sale_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale rows delivered more than once, as exact copies or re-deliveries."""
     return quality.duplicate_sale_rows(_sales(spark, tables_dir))
 
 
 def orphan_homologations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approval codes missing from the catalogue, with their rows and parsed brands."""
     return quality.orphan_homologations(_products(spark, tables_dir), _homologations(spark, tables_dir))
 
 
 def unhomologated_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue products with no usable approval, and how many broken approvals they have."""
     return quality.unhomologated_products(_products(spark, tables_dir), _homologations(spark, tables_dir))
 
 
 def orphan_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed sales of codes missing from the catalogue, totalled per code."""
     return quality.orphan_sales(_products(spark, tables_dir), ingest.parsed_sales(_sales(spark, tables_dir)))
 
 
@@ -355,6 +386,7 @@ def unsold_selected_products(
     market: str = EXAMPLE["market"],
     run_date: dt.date = EXAMPLE["run_date"],
 ) -> DataFrame:
+    """The brand's approved products without any sale in the market up to the run date."""
     inputs = ProfileInputs.from_folder(spark, tables_dir)
     products = profile_job.selected_products(inputs, brand)
     return quality.unsold_products(products, profile_job.selected_sales(inputs, products, market, run_date))
@@ -371,6 +403,7 @@ def _scoped(spark: SparkSession, tables_dir: str, market: str, run_date: dt.date
 def brand_seller_leaderboard(
     spark: SparkSession, tables_dir: str, k: int = 10, **params
 ) -> DataFrame:
+    """The K sellers moving the most units of the brand's products in the market."""
     p = {**EXAMPLE, **params}
     return reports.seller_leaderboard(
         sales_of_interest(spark, tables_dir, p["brand"], p["market"], p["run_date"]), k
@@ -384,6 +417,7 @@ def top_products_per_month(
     market: str = EXAMPLE["market"],
     run_date: dt.date = EXAMPLE["run_date"],
 ) -> DataFrame:
+    """Per month of the year, the K products with the most net units in the market."""
     products = _products(spark, tables_dir)
     ids = products.select(F.col("id").alias("productCode")).distinct()
     scoped = _scoped(spark, tables_dir, market, run_date).join(ids, "productCode", "left_semi")
@@ -391,11 +425,13 @@ def top_products_per_month(
 
 
 def brand_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every parsed vehicle with its approvals, known products and unknown codes."""
     homs = ingest.parsed_homologations(_homologations(spark, tables_dir))
     return reports.brand_catalogue(quality.mark_known(homs, _products(spark, tables_dir)))
 
 
 def product_brand_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue products shared by each pair of brands."""
     homs = ingest.parsed_homologations(_homologations(spark, tables_dir))
     ids = _products(spark, tables_dir).select(F.col("id").alias("productCode")).distinct()
     pairs = (
@@ -409,39 +445,47 @@ def product_brand_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_returns(
     spark: SparkSession, tables_dir: str, market: str = EXAMPLE["market"], run_date: dt.date = EXAMPLE["run_date"]
 ) -> DataFrame:
+    """Returns per product and month of the year in the market up to the run date."""
     return reports.monthly_returns(_scoped(spark, tables_dir, market, run_date))
 
 
 def seller_share(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    """Each seller's share of a selected product's monthly net units."""
     p = {**EXAMPLE, **params}
     return reports.seller_share(sales_of_interest(spark, tables_dir, p["brand"], p["market"], p["run_date"]))
 
 
 def year_over_year_growth(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    """Net units per product and calendar month next to the same month a year earlier."""
     p = {**EXAMPLE, **params}
     return reports.year_over_year(sales_of_interest(spark, tables_dir, p["brand"], p["market"], p["run_date"]))
 
 
 def late_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per calendar month of sale, how many rows and units arrived more than a week late."""
     return reports.late_sales(ingest.parsed_sales(_sales(spark, tables_dir)))
 
 
 def quantity_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale rows far from their product's median quantity."""
     facts = ingest.parsed_sales(_sales(spark, tables_dir)).where(F.col("productCode").isNotNull())
     return reports.quantity_outliers(facts)
 
 
 def seasonality_index(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    """Each month's share of a selected product's twelve-month net units."""
     return reports.seasonality(_series(spark, tables_dir, strict=False, **params))
 
 
 def nuts_level_rollup(
     spark: SparkSession, tables_dir: str, brand: str = EXAMPLE["brand"], run_date: dt.date = EXAMPLE["run_date"]
 ) -> DataFrame:
+    """The brand's monthly totals at every level of the region-code hierarchy."""
     return reports.region_rollup(sales_of_interest(spark, tables_dir, brand, "", run_date))
 
 
 def brand_monthly_summary(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    """Twelve brand-level rows: units, rows, products sold and sellers per month."""
     p = {**EXAMPLE, **params}
     return reports.brand_monthly_summary(
         sales_of_interest(spark, tables_dir, p["brand"], p["market"], p["run_date"])
@@ -449,6 +493,7 @@ def brand_monthly_summary(spark: SparkSession, tables_dir: str, **params) -> Dat
 
 
 def vehicle_model_series(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    """Dense monthly totals per vehicle model of the brand through its approved products."""
     p = {**EXAMPLE, **params}
     approvals = filter_brand(spark, tables_dir, p["brand"])
     ids = _products(spark, tables_dir).select(F.col("id").alias("productCode")).distinct()
@@ -470,6 +515,7 @@ def market_series_all_products(
     run_date: dt.date = EXAMPLE["run_date"],
     top_n: int = EXAMPLE["top_n"],
 ) -> DataFrame:
+    """Dense profiles of every catalogue product in the market, no brand filter."""
     return variants.market_series_all_products(ProfileInputs.from_folder(spark, tables_dir), market, run_date, top_n)
 
 
@@ -480,6 +526,7 @@ def all_brands_series(
     run_date: dt.date = EXAMPLE["run_date"],
     top_n: int = EXAMPLE["top_n"],
 ) -> DataFrame:
+    """Dense profiles for every brand among the approvals, in one plan."""
     return variants.all_brands_series(ProfileInputs.from_folder(spark, tables_dir), market, run_date, top_n)
 
 
@@ -490,12 +537,14 @@ def brand_series_by_country(
     run_date: dt.date = EXAMPLE["run_date"],
     top_n: int = EXAMPLE["top_n"],
 ) -> DataFrame:
+    """The brand's dense profiles for every two-letter country market."""
     return variants.brand_series_by_country(ProfileInputs.from_folder(spark, tables_dir), brand, run_date, top_n)
 
 
 def year_month_series(
     spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2016, 1, 1), **params
 ) -> DataFrame:
+    """The brand's dense profiles by calendar month over a period."""
     p = {**EXAMPLE, **params}
     return variants.year_month_series(
         ProfileInputs.from_folder(spark, tables_dir), p["brand"], p["market"], start, p["run_date"], p["top_n"]
@@ -511,42 +560,50 @@ def series_run_diff(
     market: str = EXAMPLE["market"],
     top_n: int = EXAMPLE["top_n"],
 ) -> DataFrame:
+    """Product-months whose profile changed between two run dates."""
     return variants.series_run_diff(ProfileInputs.from_folder(spark, tables_dir), brand, market, top_n, before, after)
 
 
 # ---------------------------------------------------------------- graph, forecasts, segments
 
 def vehicle_compatibility_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products grouped into components linked through shared vehicles."""
     return graph.connected_components(ingest.parsed_homologations(_homologations(spark, tables_dir)))
 
 
 def demand_forecast_trend(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    """Next month's units per selected product from a least-squares trend."""
     p = {**EXAMPLE, **params}
     sales = sales_of_interest(spark, tables_dir, p["brand"], p["market"], p["run_date"])
     return forecast.trend_forecast(sales, p["run_date"])
 
 
 def seasonal_demand_forecast(spark: SparkSession, tables_dir: str, horizon: int = 12, **params) -> DataFrame:
+    """Twelve monthly forecasts per selected product from trend plus month effects."""
     p = {**EXAMPLE, **params}
     sales = sales_of_interest(spark, tables_dir, p["brand"], p["market"], p["run_date"])
     return forecast.seasonal_forecast(sales, p["run_date"], horizon)
 
 
 def seller_segmentation(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    """Sellers clustered by the shape of their twelve-month profile."""
     return segmentation.segment_sellers(ingest.parsed_sales(_sales(spark, tables_dir)), k)
 
 
 # ---------------------------------------------------------------- estimates
 
 def approx_distinct_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct sellers per product and month of the year."""
     return approx.approx_distinct_sellers(_facts(spark, tables_dir))
 
 
 def approx_monthly_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median units per sale per product and month of the year."""
     return approx.approx_monthly_median(_facts(spark, tables_dir))
 
 
 def approx_top_products(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    """Products holding at least a given share of a month's sale rows."""
     return approx.heavy_hitters(_facts(spark, tables_dir), share)
 
 
@@ -554,6 +611,7 @@ def sampled_monthly_totals(
     spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 7,
     brand: str = EXAMPLE["brand"], run_date: dt.date = EXAMPLE["run_date"],
 ) -> DataFrame:
+    """The brand's monthly totals per country estimated from a random sample of sales."""
     sales = sales_of_interest(spark, tables_dir, brand, "", run_date)
     return approx.sampled_totals(sales, fraction, seed)
 

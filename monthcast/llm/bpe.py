@@ -31,6 +31,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from monthcast.llm.batches import parts_of
+
 #: Distinct pieces that a task remembers before it starts afresh.
 MOST_PIECES = 1_000_000
 
@@ -127,7 +129,7 @@ class TextCoder:
         found: list[list[str | int]] = [[] for _ in pieces]
         plain = []
         for at, piece in enumerate(pieces):
-            if piece.isalnum() or (piece.isascii() and piece.isprintable() and not self.split_added.search(piece)):
+            if piece.isalnum() or (piece and piece.isascii() and piece.isprintable() and not self.split_added.search(piece)):
                 plain.append(at)
                 continue
             for part in self.split_added.split(piece):
@@ -181,17 +183,6 @@ def _coder(definition: str) -> TextCoder:
     return TextCoder(definition)
 
 
-def _slices(texts: pa.Array, most: int = 4_000_000) -> Iterator[pa.Array]:
-    """Consecutive parts of about ``most`` bytes, so that memory doesn't follow the batch."""
-    sizes = np.cumsum(np.asarray(pa.compute.fill_null(pa.compute.binary_length(texts), 0)))
-    start = 0
-    while start < len(texts):
-        base = sizes[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(sizes, base + most, "right")))
-        yield texts.slice(start, stop - start)
-        start = stop
-
-
 def coded(spark: SparkSession, tokenizer_file: str, text: Column, decode: bool = False) -> Column:
     """Struct with ``ids`` of each text and, if asked for, ``decoded``: the text that the ids give.
 
@@ -204,13 +195,10 @@ def coded(spark: SparkSession, tokenizer_file: str, text: Column, decode: bool =
     @F.arrow_udf(kind)
     def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = _coder(definition.value)
-        for batch in batches:
-            ids, decoded = [], []
-            for part in _slices(batch):
-                for found in coder.encode(part.to_pylist()):
-                    ids.append(found.astype("<u4").tobytes())
-                    if decode:
-                        decoded.append(coder.decode(found))
+        for part in parts_of(batches):
+            found = coder.encode(part.to_pylist())
+            ids = [i.astype("<u4").tobytes() for i in found]
+            decoded = [coder.decode(i) for i in found] if decode else []
             columns = [pa.array(ids, pa.binary())] + ([pa.array(decoded, pa.string())] if decode else [])
             yield pa.StructArray.from_arrays(columns, ["ids", "decoded"][: len(columns)])
 

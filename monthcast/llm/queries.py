@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.llm import bpe, quality_rules, source_mix
+from monthcast.llm import bpe, multiset_hash, quality_rules, source_mix
 from monthcast.llm.words import text_of, words_of
 
 MIX_WEIGHTS = (3.0, 1.0, 2.0)
@@ -48,3 +48,9 @@ def encoded_texts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | Non
         F.sha2("code.ids", 256).alias("ids_sha256"),
         F.sha2(F.col("code.decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def fingerprinted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited form of it, with their likeness."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return multiset_hash.compared_with_edits(docs)

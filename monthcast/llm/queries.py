@@ -12,11 +12,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.llm import bpe, multiset_hash, quality_rules, source_mix
+from monthcast.llm import bpe, multiset_hash, quality_rules, source_mix, url_rules, warc
+from monthcast.llm.url_rules import ALLOW, BLOCK, SiteRule
 from monthcast.llm.words import text_of, words_of
+from monthcast.sources.outputs import fresh_folder
 
 MIX_WEIGHTS = (3.0, 1.0, 2.0)
 MIX_SHARE = 1.5
+SITE_RULES = [
+    SiteRule("com", "/", ALLOW),
+    SiteRule("example.com", "/en/", BLOCK),
+    SiteRule("www.example.com", "/en/", ALLOW),
+    SiteRule("net", "/es/", BLOCK),
+    SiteRule("net", "/fr/", BLOCK),
+]
+#: The pages table has no capture times; all its pages count as one crawl.
+CRAWLED_AT = "2024-01-01T00:00:00Z"
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -54,3 +65,23 @@ def fingerprinted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited form of it, with their likeness."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     return multiset_hash.compared_with_edits(docs)
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict on every page's url: an editorial rule's, or that of mined token combinations."""
+    pages = read(spark, tables_dir, "pages").select("page_id", "url")
+    return url_rules.judged(pages, SITE_RULES).select("page_id", "judged.*")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to WARC archives, and return the capture history read back from them."""
+    captures = read(spark, tables_dir, "pages").select(
+        F.col("page_id").alias("id"), "url", F.lit(CRAWLED_AT).alias("captured_at"), F.col("html").alias("payload")
+    )
+    folder = fresh_folder(spark, "captures")
+    warc.write_archives(captures, f"{folder}/archives")
+    warc.read_archives(spark, f"{folder}/archives").write.parquet(f"{folder}/index")
+    history = warc.capture_history(spark.read.parquet(f"{folder}/index"))
+    return history.select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "archive", "offset"
+    )

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.llm import bpe, multiset_hash, quality_rules, source_mix, url_rules, warc
+from monthcast.llm import bpe, multiset_hash, ngram_join, quality_rules, source_mix, url_rules, warc
 from monthcast.llm.url_rules import ALLOW, BLOCK, SiteRule
 from monthcast.llm.words import text_of, words_of
 from monthcast.sources.outputs import fresh_folder
@@ -85,3 +85,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.select(
         F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "archive", "offset"
     )
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of near duplicates of every document, with the size of its shingle set."""
+    groups = ngram_join.near_duplicate_groups(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    return groups.withColumnRenamed("id", "doc_id")

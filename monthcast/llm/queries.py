@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.llm import bpe, multiset_hash, ngram_join, quality_rules, source_mix, url_rules, warc
+from monthcast.llm import bpe, multiset_hash, ngram_join, quality_rules, repeated_passages, source_mix, url_rules, warc
 from monthcast.llm.url_rules import ALLOW, BLOCK, SiteRule
 from monthcast.llm.words import text_of, words_of
 from monthcast.sources.outputs import fresh_folder
@@ -91,3 +91,11 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of near duplicates of every document, with the size of its shingle set."""
     groups = ngram_join.near_duplicate_groups(read(spark, tables_dir, "documents").select("doc_id", "text"))
     return groups.withColumnRenamed("id", "doc_id")
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur twice."""
+    left = repeated_passages.without_repeats(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    return left.select(
+        F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )

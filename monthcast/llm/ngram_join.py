@@ -282,7 +282,9 @@ def near_duplicate_groups(
     some = sets.where("grams is not null")
     # Equal sets are represented by their smallest id.
     copies = some.where("digest is not null").groupBy("digest").agg(F.min("id").alias("kept"))
-    stands_for = sets.select("id", "size", "digest").join(copies, "digest", "left").select(
+    # Sets without a digest get keys of their own, or they would meet in one task.
+    keyed = sets.select("id", "size", F.coalesce("digest", F.col("id").cast("string")).alias("digest"))
+    stands_for = keyed.join(copies, "digest", "left").select(
         "id", "size", F.coalesce("kept", "id").alias("kept")
     )
     originals = some.join(copies.select(F.col("kept").alias("id"), F.lit(True).alias("first")), "id", "left").where(

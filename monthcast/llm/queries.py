@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.llm import bpe, multiset_hash, ngram_join, quality_rules, repeated_passages, source_mix, url_rules, warc
+from monthcast.llm import bpe, multiset_hash, ngram_join, quality_rules, repeated_passages, secrets, source_mix, url_rules, warc
 from monthcast.llm.url_rules import ALLOW, BLOCK, SiteRule
 from monthcast.llm.words import text_of, words_of
 from monthcast.sources.outputs import fresh_folder
@@ -99,3 +99,14 @@ def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame
     return left.select(
         F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def scanned_for_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: how many, and a digest and score of each to look it up by."""
+    forest = secrets.SecretForest(secrets.example_findings(spark))
+    docs = secrets.scanned(read(spark, tables_dir, "documents").select("doc_id", "source", "text"), forest, path="source")
+    found = F.filter("scan.found", lambda c: c["score"] >= 0.5)
+    digests = F.transform(found, lambda c: F.struct(F.sha2(c["value"].cast("binary"), 256).alias("sha256"), F.length(c["value"]).alias("length"), c["score"].alias("score")))
+    return docs.select(
+        "doc_id", F.size("scan.found").alias("n_candidates"), F.size(digests).alias("n_secrets"), digests.alias("secrets")
+    )

@@ -8,7 +8,7 @@ bytes give those of 50, these those of 100, and so on to 400. Identifiers are
 hashes, so each text is refined by itself, and only buckets that may hold
 several positions meet in a shuffle:
 
-1. Every string of 400 bytes is put under the smallest identifier of 100 bytes
+1. Every string of 400 bytes is put under the smallest identifier of 200 bytes
    inside it. Neighbouring positions share it, and become one run. Runs under an
    identifier that occurs once are settled, which is most of the corpus, but for periodic ones.
 2. Runs whose bytes are all equal are repeated as a whole.
@@ -36,7 +36,7 @@ from monthcast.llm.batches import bytes_of, cuts
 from monthcast.sources.outputs import fresh_folder
 
 FIRST = 25
-PART = 1_000_000
+PART = 250_000
 _random = np.random.default_rng(11)
 _BYTES = _random.integers(1, 2**63, 256, np.uint64)
 _ONE, _OTHER, _MIX = (int(x) * 2 + 1 for x in _random.integers(2**61, 2**62, 3))
@@ -99,7 +99,7 @@ def runs_of(texts: pa.Array, inner: int, length: int) -> tuple[np.ndarray, ...]:
         return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 3 + (np.zeros(0, bool),)
     anchors = _smallest(parts, length - inner + 1)[: len(whole)]
     places = np.arange(len(whole))
-    owners = np.searchsorted(offsets, places, "right") - 1
+    owners = np.repeat(np.arange(len(texts)), np.diff(offsets))[: len(whole)]
     valid = places + length <= offsets[owners + 1]
     new = np.ones(len(whole), bool)
     new[1:] = (anchors[1:] != anchors[:-1]) | (owners[1:] != owners[:-1]) | ~valid[:-1]
@@ -208,7 +208,7 @@ def _cut_out(length: int):
 
 
 def without_repeats(
-    docs: DataFrame, id_column: str = "doc_id", text: str = "text", length: int = 400, inner: int = 100
+    docs: DataFrame, id_column: str = "doc_id", text: str = "text", length: int = 400, inner: int = 200
 ) -> DataFrame:
     """Rows (id, n_bytes, n_removed, n_spans, kept): sizes, and the bytes that are left.
 

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.llm import bpe, multiset_hash, ngram_join, quality_rules, repeated_passages, secrets, source_mix, url_rules, warc
+from monthcast.llm import block_labeller, bpe, multiset_hash, ngram_join, quality_rules, repeated_passages, secrets, source_mix, url_rules, warc
 from monthcast.llm.url_rules import ALLOW, BLOCK, SiteRule
 from monthcast.llm.words import text_of, words_of
 from monthcast.sources.outputs import fresh_folder
@@ -110,3 +110,10 @@ def scanned_for_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select(
         "doc_id", F.size("scan.found").alias("n_candidates"), F.size(digests).alias("n_secrets"), digests.alias("secrets")
     )
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every page, without what surrounds it."""
+    text = block_labeller.main_text(F.col("html"), block_labeller.trained_labeller())
+    pages = read(spark, tables_dir, "pages").select("page_id", "url", text.alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))

@@ -34,7 +34,7 @@ from tokenizers import Tokenizer
 from monthcast.llm.batches import parts_of
 
 #: Distinct pieces that a task remembers before it starts afresh.
-MOST_PIECES = 1_000_000
+MOST_PIECES = 500_000
 
 
 class PairIndexEncoder:

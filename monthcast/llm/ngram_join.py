@@ -68,7 +68,7 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 def shingle_sets(texts: pa.Array, words: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the distinct shingles of each text, in order inside it; and how many each has."""
     data, offsets = bytes_of(texts)
-    powers, inverses = _powers(1 << max(22, int(len(data)).bit_length()))
+    powers, inverses = _powers(1 << max(20, int(len(data)).bit_length()))
     solid = ~_BLANK[data]
     first = solid.copy()
     first[1:] &= ~solid[:-1]
@@ -131,7 +131,7 @@ def _cut_up(fragments: int, words: int):
 
     def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, count in cuts(batch.column(1)):
+            for start, count in cuts(batch.column(1), 1_000_000):
                 part = batch.slice(start, count)
                 ids = np.asarray(part.column(0))
                 grams, sizes = shingle_sets(part.column(1), words)

@@ -69,7 +69,7 @@ def main(argv: list[str] | None = None) -> None:
         result = requests_batch(
             read_requests(spark, args.requests), inputs.products, inputs.homologations, inputs.sales, dt.date.today()
         )
-        result.repartition("requestId").write.mode("errorifexists").partitionBy("requestId").parquet(args.output)
+        result.hint("rebalance", "requestId").write.mode("errorifexists").partitionBy("requestId").parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -5,18 +5,14 @@ form. Only months with sales contribute to the sums of y and t*y, so the
 zero-filled history never has to be materialised: with t = 0..T and
 n = T + 1, the sums of t and t^2 are known in closed form.
 
-``seasonal_forecast`` fits trend plus month-of-year effects per product with
-``applyInPandas``. Each group is one product's monthly history (a few dozen
-rows, bounded by the number of months, not by sales), so the per-group work
-is small and Spark spreads products over all executors.
+``seasonal_forecast`` adds month-of-year effects, also in closed form: sums per
+product and month of the year are all it needs.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,43 +50,48 @@ def trend_forecast(selected_sales: DataFrame, run_date: dt.date) -> DataFrame:
     )
 
 
-FORECAST_SCHEMA = "id string, horizon int, year int, monthNum int, forecast double, fittedMonths int"
-
-
-def _seasonal_fit(end: int, horizon: int):
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        first = int(pdf["m"].min())
-        months = np.arange(first, end + 1)
-        y = np.zeros(len(months))
-        y[(pdf["m"].to_numpy() - first).astype(int)] = pdf["y"].to_numpy(dtype=float)
-        t = months - first
-
-        def design(ms, ts):
-            season = np.zeros((len(ms), 12))
-            season[np.arange(len(ms)), ms % 12] = 1.0
-            return np.column_stack([ts.astype(float), season])
-
-        coef, *_ = np.linalg.lstsq(design(months, t), y, rcond=None)
-        future = np.arange(end + 1, end + 1 + horizon)
-        pred = design(future, future - first) @ coef
-        return pd.DataFrame({
-            "id": pdf["id"].iloc[0],
-            "horizon": np.arange(1, horizon + 1, dtype="int32"),
-            "year": (future // 12).astype("int32"),
-            "monthNum": (future % 12 + 1).astype("int32"),
-            "forecast": pred,
-            "fittedMonths": np.int32(len(months)),
-        })
-
-    return fit
-
-
-def seasonal_forecast(selected_sales: DataFrame, run_date: dt.date, horizon: int = 12) -> DataFrame:
+def seasonal_forecast(
+    selected_sales: DataFrame, run_date: dt.date, horizon: int = 12, products: DataFrame | None = None
+) -> DataFrame:
     """Trend plus month-of-year effects, fitted per product, for the next ``horizon`` months.
 
     The model is y_t = b * t + s_(month of t), fitted by least squares over the
-    zero-filled history from the product's first sale month to the run month.
+    zero-filled history from the product's first sale month to the run month. Its
+    solution is closed: the slope comes from how months of the same name differ
+    between years, so a history without a second year has none. A month of the
+    year that the history lacks gets the mean of all others. ``products``, if
+    given, adds those that never sold, with forecasts of zero.
     """
     end = run_date.year * 12 + run_date.month - 1
-    hist = monthly_history(selected_sales).where(F.col("m") <= F.lit(end))
-    return hist.groupBy("id").applyInPandas(_seasonal_fit(end, horizon), schema=FORECAST_SCHEMA)
+    sold = monthly_history(selected_sales).where(F.col("m") <= F.lit(end))
+    months = sold.groupBy("id").agg(F.min("m").alias("first")).withColumn(
+        "m", F.explode(F.sequence("first", F.lit(end).cast("int")))
+    )
+    t, y = (F.col("m") - F.col("first")).cast("double"), F.coalesce(F.col("y"), F.lit(0)).cast("double")
+    by_name = months.join(sold, ["id", "m"], "left").groupBy("id", (F.col("m") % 12).alias("name")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(t).alias("t"), F.sum(y).alias("y"), F.sum(t * t).alias("tt"),
+        F.sum(t * y).alias("ty"), F.min("first").alias("first"),
+    )
+    spread = F.sum(F.col("tt") - F.col("t") * F.col("t") / F.col("n"))
+    slope = F.sum(F.col("ty") - F.col("t") * F.col("y") / F.col("n")) / spread
+    means = F.map_from_entries(F.collect_list(F.struct("name", F.struct((F.col("y") / F.col("n")).alias("y"), (F.col("t") / F.col("n")).alias("t")))))
+    fitted = by_name.groupBy("id").agg(
+        F.when(spread > 0, slope).otherwise(0.0).alias("slope"),
+        means.alias("means"),
+        F.struct((F.sum("y") / F.sum("n")).alias("y"), (F.sum("t") / F.sum("n")).alias("t")).alias("mean"),
+        F.sum("n").cast("int").alias("fittedMonths"),
+        F.min("first").alias("first"),
+    )
+    if products is not None:
+        fitted = products.select("id").join(fitted, "id", "left")
+    ahead = fitted.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).withColumn("m", F.lit(end) + F.col("horizon"))
+    level = F.coalesce(F.try_element_at("means", (F.col("m") % 12).cast("int")), "mean")
+    value = level["y"] + F.col("slope") * (F.col("m") - F.col("first") - level["t"])
+    return ahead.select(
+        "id",
+        "horizon",
+        F.floor(F.col("m") / 12).cast("int").alias("year"),
+        (F.col("m") % 12 + 1).cast("int").alias("monthNum"),
+        F.coalesce(value, F.lit(0.0)).alias("forecast"),
+        F.coalesce("fittedMonths", F.lit(0)).alias("fittedMonths"),
+    )

@@ -39,13 +39,17 @@ def approval_edges(parsed_homologations: DataFrame) -> DataFrame:
 
 def propagate_min_labels(edges: DataFrame, checkpoint_every: int = 1) -> DataFrame:
     """Per product, the smallest product code reachable through shared vehicles."""
+    edges = edges.checkpoint()
     labels = edges.select("productCode").distinct().withColumn("label", F.col("productCode")).checkpoint()
     rounds = 0
     while True:
         rounds += 1
         by_vehicle = edges.join(labels, "productCode").groupBy("vehicle").agg(F.min("label").alias("vlabel"))
         hopped = edges.join(by_vehicle, "vehicle").groupBy("productCode").agg(F.min("vlabel").alias("label"))
-        parents = hopped.select(F.col("productCode").alias("label"), F.col("label").alias("_parent"))
+        # Each distinct label is looked up once, however many products carry it.
+        parents = hopped.select("label").distinct().join(
+            hopped.select(F.col("productCode").alias("label"), F.col("label").alias("_parent")), "label"
+        )
         updated = hopped.join(parents, "label", "left").select(
             "productCode", F.least(F.col("label"), F.coalesce(F.col("_parent"), F.col("label"))).alias("label")
         )

@@ -29,7 +29,7 @@ def mark_known(df: DataFrame, products: DataFrame, code: str = "productCode", fl
 
 
 def _count(cond: Column) -> Column:
-    return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+    return F.count(F.when(cond, 1))
 
 
 def _unpivot(counts: DataFrame, table: str, issues: list[str]) -> DataFrame:
@@ -63,7 +63,7 @@ def input_quality_report(products: DataFrame, homologations: DataFrame, sales: D
         _count(F.col("productCode").isNotNull() & ~F.col("_known")).alias("unknown_product"),
     )
 
-    checked = mark_known(sales_with_reason(sales), products)
+    checked = sales_with_reason(sales)
     reason = F.col("reason")
     sal = checked.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -75,9 +75,13 @@ def input_quality_report(products: DataFrame, homologations: DataFrame, sales: D
             F.col("_date").isNotNull() & (F.dayofmonth("_date") != F.substring("date", 7, 2).try_cast("int"))
         ).alias("clamped_date"),
         _count(F.col("productCode").isNull()).alias("null_product_code"),
-        _count(F.col("productCode").isNotNull() & ~F.col("_known")).alias("unknown_product"),
         _count(F.col("sellerID").isNull()).alias("null_seller"),
     )
+    # Sales are counted per code before they meet the catalogue.
+    per_code = sales.where(F.col("productCode").isNotNull()).groupBy("productCode").agg(F.count(F.lit(1)).alias("_rows"))
+    unknown = mark_known(per_code, products).agg(
+        F.coalesce(F.sum(F.when(~F.col("_known"), F.col("_rows"))), F.lit(0)).alias("unknown_product")
+    )
     repeats = (
         sales.groupBy(*RAW_SALES_COLUMNS)
         .agg(F.count(F.lit(1)).alias("_copies"))
@@ -90,7 +94,8 @@ def input_quality_report(products: DataFrame, homologations: DataFrame, sales: D
                               ["rows", "too_few_fields", "missing_vehicle", "null_product_code", "unknown_product"]))
         .unionByName(_unpivot(sal, "cross_sales",
                               ["rows", "bad_date", "bad_quantity", "bad_price", "missing_region", "clamped_date",
-                               "null_product_code", "unknown_product", "null_seller"]))
+                               "null_product_code", "null_seller"]))
+        .unionByName(_unpivot(unknown, "cross_sales", ["unknown_product"]))
         .unionByName(_unpivot(repeats, "cross_sales", ["repeated_row"]))
     )
 
@@ -149,14 +154,14 @@ def unhomologated_products(products: DataFrame, homologations: DataFrame) -> Dat
 
 def orphan_sales(products: DataFrame, parsed: DataFrame) -> DataFrame:
     """Parsed sales whose code is NULL or unknown to the catalogue, per code."""
-    ids = products.select(F.col("id").alias("productCode")).distinct()
-    lost = parsed.join(ids, on="productCode", how="left_anti")
-    return lost.groupBy("productCode").agg(
+    per_code = parsed.groupBy("productCode").agg(
         F.count(F.lit(1)).alias("transactionsCount"),
         F.sum("quantity").alias("totalSales"),
         F.min("date").alias("firstDate"),
         F.max("date").alias("lastDate"),
     )
+    # Marked rather than anti-joined: Spark would move an anti join below the aggregation.
+    return mark_known(per_code, products).where(~F.col("_known")).drop("_known")
 
 
 def unsold_products(selected: DataFrame, selected_sales: DataFrame) -> DataFrame:

@@ -9,9 +9,12 @@ that keeps only the top rows of each partition.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from monthcast.functions.calendar import month_index
 from monthcast.functions.calendar import utc_day
 from monthcast.functions.ranking import rank_desc
 from monthcast.operators.selection import dedup_by_key
@@ -45,11 +48,17 @@ def seller_leaderboard(selected_sales: DataFrame, k: int) -> DataFrame:
 
 
 def top_products_per_month(scoped_sales: DataFrame, products: DataFrame, k: int) -> DataFrame:
-    """Per month of the year, the ``k`` products with the most net units."""
+    """Per month of the year, the ``k`` catalogue products with the most net units.
+
+    Sales are added up per product before they meet the catalogue.
+    """
+    catalogue = products.select(F.col("id").alias("productCode")).distinct()
     per_product = scoped_sales.groupBy(F.month("date").alias("monthNum"), "productCode").agg(
         F.sum("quantity").alias("netUnits")
     )
-    ranked = per_product.withColumn("rank", rank_desc(["monthNum"], "netUnits", "productCode")).where(
+    # An inner join: Spark would move a semi join below the aggregation.
+    known = per_product.join(catalogue, "productCode")
+    ranked = known.withColumn("rank", rank_desc(["monthNum"], "netUnits", "productCode")).where(
         F.col("rank") <= F.lit(int(k))
     )
     names = dedup_by_key(products).withColumnRenamed("id", "productCode")
@@ -162,8 +171,9 @@ def quantity_outliers(facts: DataFrame, mad_factor: float = 10.0, flat_tolerance
     Medians are exact. They come from each product's quantity histogram
     (distinct quantity -> row count), which a partial aggregation builds
     map-side and which is small however many rows a product has; the median
-    and the median absolute deviation are weighted percentiles over it. Only
-    the final flagging step reads the sale rows again.
+    and the median absolute deviation are weighted percentiles over it. Whether a
+    row is an outlier follows from its product and quantity, so the histogram
+    decides, and sales only meet the few quantities that are outliers.
     """
     hist = facts.groupBy("productCode", "quantity").agg(F.count(F.lit(1)).alias("_rows"))
     med = hist.groupBy("productCode").agg(F.percentile("quantity", 0.5, F.col("_rows")).alias("median"))
@@ -171,12 +181,13 @@ def quantity_outliers(facts: DataFrame, mad_factor: float = 10.0, flat_tolerance
         "productCode", F.abs(F.col("quantity") - F.col("median")).alias("_dev"), "_rows", "median"
     )
     mad = dev.groupBy("productCode", "median").agg(F.percentile("_dev", 0.5, F.col("_rows")).alias("mad"))
-    scored = facts.join(mad, "productCode")
+    scored = hist.join(mad, "productCode")
     distance = F.abs(F.col("quantity") - F.col("median"))
     outlier = ((F.col("mad") > 0) & (distance > F.lit(mad_factor) * F.col("mad"))) | (
         (F.col("mad") == 0) & (distance > F.lit(flat_tolerance))
     )
-    return scored.where(outlier).select(
+    unusual = scored.where(outlier).select("productCode", "quantity", "median", "mad")
+    return facts.join(unusual, ["productCode", "quantity"]).select(
         "productCode", "date", "sellerID", "nutsCode", "quantity", "median", "mad"
     )
 
@@ -279,23 +290,47 @@ def price_profile(facts: DataFrame, accuracy: int = 1_000) -> DataFrame:
     )
 
 
-def brand_market_share(catalogue_sales: DataFrame, brand_products: DataFrame) -> DataFrame:
+def brand_market_share(sales: DataFrame, products: DataFrame, brand_products: DataFrame) -> DataFrame:
     """A brand's share of catalogue net units per country market and month of the year.
 
-    ``catalogue_sales`` are parsed sales of catalogue products;
-    ``brand_products`` the brand's selected product ids. One pass: each sale
-    is marked as the brand's or not and both sums come from one aggregation.
+    ``products`` is the catalogue, ``brand_products`` the brand's selected
+    products. Parsed sales are added up per product, country and month; only
+    these sums are joined, and marked as the brand's or not.
     """
-    marked = catalogue_sales.where(F.length("nutsCode") >= 2).join(
+    keys = [F.upper(F.substring("nutsCode", 1, 2)).alias("country"), F.month("date").alias("monthNum")]
+    per_product = sales.where(F.length("nutsCode") >= 2).groupBy("productCode", *keys).agg(F.sum("quantity").alias("_units"))
+    marked = per_product.join(products.select(F.col("id").alias("productCode")).distinct(), "productCode").join(
         brand_products.select(F.col("id").alias("productCode"), F.lit(True).alias("_brand")), "productCode", "left"
     )
-    q = F.col("quantity")
-    grouped = marked.groupBy(
-        F.upper(F.substring("nutsCode", 1, 2)).alias("country"), F.month("date").alias("monthNum")
-    ).agg(
+    q = F.col("_units")
+    grouped = marked.groupBy("country", "monthNum").agg(
         F.coalesce(F.sum(F.when(F.col("_brand"), q)), F.lit(0).cast("bigint")).alias("brandUnits"),
         F.sum(q).alias("allUnits"),
     )
     return grouped.withColumn(
         "share", F.when(F.col("allUnits") != 0, F.col("brandUnits") / F.col("allUnits"))
     )
+
+
+def seller_churn(scoped_sales: DataFrame, run_date: dt.date) -> DataFrame:
+    """Sellers active in a month of the year before, but not in the latest year.
+
+    The latest year is the twelve whole calendar months up to the run date, so
+    an unfinished month never counts as a stop. Sales are added up per seller
+    and month first; whether a seller stopped entirely shows in its own twelve
+    rows.
+    """
+    next_day = run_date + dt.timedelta(days=1)
+    end = next_day.year * 12 + next_day.month - 2
+    m, earlier = F.col("m"), F.col("m") <= end - 12
+    monthly = scoped_sales.where(F.col("sellerID").isNotNull()).groupBy("sellerID", month_index("date").alias("m")).agg(
+        F.sum("quantity").alias("units")
+    )
+    named = monthly.where(m <= end).groupBy("sellerID", (m % 12 + 1).cast("int").alias("monthNum")).agg(
+        F.count(F.when(earlier, 1)).alias("activeYears"),
+        F.max(F.when(earlier, F.floor(m / 12))).cast("int").alias("lastYear"),
+        F.sum(F.when(earlier, F.col("units"))).alias("earlierUnits"),
+        F.max(~earlier).alias("_latest"),
+    )
+    stopped = named.withColumn("stoppedEntirely", ~F.max("_latest").over(Window.partitionBy("sellerID")))
+    return stopped.where(~F.col("_latest")).drop("_latest")

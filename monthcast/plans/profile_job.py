@@ -100,8 +100,8 @@ def check_parse_errors(inputs: ProfileInputs) -> None:
     Each probe stops at the first bad row it finds; a clean input costs one
     parse pass over the approvals and the feed.
     """
-    bad_h = homologation_parse_errors(inputs.homologations).limit(1).count()
-    bad_s = sales_parse_errors(inputs.sales).limit(1).count()
+    bad_h = not homologation_parse_errors(inputs.homologations).isEmpty()
+    bad_s = not sales_parse_errors(inputs.sales).isEmpty()
     if bad_h or bad_s:
         raise ParseErrorsFound(
             "input rows fail to parse"
@@ -148,18 +148,21 @@ def brand_market_series(
     return zero_fill(month_spine(products), stats).select(*SERIES_COLUMNS)
 
 
+_RAW_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def quarantine(inputs: ProfileInputs) -> DataFrame:
     """Rows a lenient run sets aside: table name, raw row as JSON, reason."""
     sales_bad = sales_parse_errors(inputs.sales)
     homs_bad = homologation_parse_errors(inputs.homologations)
     return sales_bad.select(
         F.lit("cross_sales").alias("tableName"),
-        F.to_json(F.struct(*[c for c in sales_bad.columns if c != "reason"]), {"ignoreNullFields": "false"}).alias("rawRow"),
+        F.to_json(F.struct(*[c for c in sales_bad.columns if c != "reason"]), _RAW_JSON).alias("rawRow"),
         "reason",
     ).unionByName(
         homs_bad.select(
             F.lit("homologations").alias("tableName"),
-            F.to_json(F.struct("productCode", "vehicle"), {"ignoreNullFields": "false"}).alias("rawRow"),
+            F.to_json(F.struct("productCode", "vehicle"), _RAW_JSON).alias("rawRow"),
             "reason",
         )
     )

@@ -337,10 +337,8 @@ def profile_requests_batch(
         today or dt.date.today(),
     )
     path = output_dir or outputs.fresh_folder(spark, "profile-requests")
-    # One writer per request: a request's result is bounded by its catalogue
-    # (products x 12), and this keeps one file per request instead of one per
-    # task and request.
-    result.repartition("requestId").write.mode("errorifexists").partitionBy("requestId").parquet(path)
+    # Small requests get one file each; adaptive execution splits large ones over tasks.
+    result.hint("rebalance", "requestId").write.mode("errorifexists").partitionBy("requestId").parquet(path)
     written = spark.read.parquet(path).withColumn("requestId", F.col("requestId").cast("bigint"))
     return written.select(*result.columns)
 
@@ -418,10 +416,9 @@ def top_products_per_month(
     run_date: dt.date = EXAMPLE["run_date"],
 ) -> DataFrame:
     """Per month of the year, the K products with the most net units in the market."""
-    products = _products(spark, tables_dir)
-    ids = products.select(F.col("id").alias("productCode")).distinct()
-    scoped = _scoped(spark, tables_dir, market, run_date).join(ids, "productCode", "left_semi")
-    return reports.top_products_per_month(scoped, products, k)
+    return reports.top_products_per_month(
+        _scoped(spark, tables_dir, market, run_date), _products(spark, tables_dir), k
+    )
 
 
 def brand_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -582,7 +579,8 @@ def seasonal_demand_forecast(spark: SparkSession, tables_dir: str, horizon: int
     """Twelve monthly forecasts per selected product from trend plus month effects."""
     p = {**EXAMPLE, **params}
     sales = sales_of_interest(spark, tables_dir, p["brand"], p["market"], p["run_date"])
-    return forecast.seasonal_forecast(sales, p["run_date"], horizon)
+    products = profile_job.selected_products(ProfileInputs.from_folder(spark, tables_dir), p["brand"])
+    return forecast.seasonal_forecast(sales, p["run_date"], horizon, products)
 
 
 def seller_segmentation(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
@@ -612,8 +610,12 @@ def sampled_monthly_totals(
     brand: str = EXAMPLE["brand"], run_date: dt.date = EXAMPLE["run_date"],
 ) -> DataFrame:
     """The brand's monthly totals per country estimated from a random sample of sales."""
-    sales = sales_of_interest(spark, tables_dir, brand, "", run_date)
-    return approx.sampled_totals(sales, fraction, seed)
+    if not 0 < fraction <= 1:
+        raise ValueError("fraction must be in (0, 1]")
+    inputs = ProfileInputs.from_folder(spark, tables_dir)
+    sampled = ProfileInputs(inputs.products, inputs.homologations, inputs.sales.sample(fraction=fraction, seed=seed))
+    products = profile_job.selected_products(inputs, brand)
+    return approx.sampled_totals(profile_job.selected_sales(sampled, products, "", run_date), fraction)
 
 
 # ---------------------------------------------------------------- incremental upkeep
@@ -631,8 +633,8 @@ def incremental_series_refresh(
     inputs = ProfileInputs.from_folder(spark, tables_dir)
     args = (p["brand"], p["market"], p["run_date"], p["top_n"], store)
     incremental.build_store(inputs, *args, delivered_cutoff)
-    incremental.merge_deliveries(inputs, *args, delivered_cutoff)
-    incremental.merge_deliveries(inputs, *args, delivered_cutoff)
+    incremental.merge_deliveries(inputs, *args)
+    incremental.merge_deliveries(inputs, *args)
     return incremental.read_store(inputs, store)
 
 
@@ -646,6 +648,13 @@ def brand_market_share(
 ) -> DataFrame:
     """The brand's share of catalogue net units per country and month of the year up to the cutoff."""
     inputs = ProfileInputs.from_folder(spark, tables_dir)
-    ids = _products(spark, tables_dir).select(F.col("id").alias("productCode")).distinct()
-    sales = _scoped(spark, tables_dir, "", run_date).join(ids, "productCode", "left_semi")
-    return reports.brand_market_share(sales, profile_job.selected_products(inputs, brand))
+    return reports.brand_market_share(
+        _scoped(spark, tables_dir, "", run_date), _products(spark, tables_dir), profile_job.selected_products(inputs, brand)
+    )
+
+
+def seller_churn(
+    spark: SparkSession, tables_dir: str, market: str = EXAMPLE["market"], run_date: dt.date = EXAMPLE["run_date"]
+) -> DataFrame:
+    """Sellers of a market whose sales in a month of the year stopped in the latest year."""
+    return reports.seller_churn(_scoped(spark, tables_dir, market, run_date), run_date)

@@ -17,6 +17,7 @@ from monthcast.functions.calendar import month_name
 from monthcast.operators.ingest import load_products, parsed_homologations, parsed_sales
 from monthcast.operators.measures import (
     merge_partials,
+    monthly_facts,
     monthly_stats,
     seller_partials,
     stats_from_partials,
@@ -39,8 +40,8 @@ def market_series_all_products(inputs: ProfileInputs, market: str, run_date: dt.
     """Dense profiles of every catalogue product in a market, no brand filter."""
     catalogue = dedup_by_key(load_products(inputs.products))
     scoped = filter_as_of(filter_market(parsed_sales(raw_cutoff_prefilter(inputs.sales, run_date)), market), run_date)
-    facts = with_month(scoped.join(catalogue.select(F.col("id").alias("productCode")), "productCode", "left_semi"))
-    stats = monthly_stats(facts, top_n)
+    # Codes outside the catalogue drop out when the statistics meet the spine.
+    stats = monthly_stats(monthly_facts(scoped), top_n)
     return zero_fill(month_spine(catalogue), stats).select(*SERIES_COLUMNS)
 
 
@@ -48,7 +49,8 @@ def all_brands_series(inputs: ProfileInputs, market: str, run_date: dt.date, top
     """Profiles for every brand among the approvals, prefixed with the lower-cased brand.
 
     A product's statistics do not depend on the brand, so they are computed
-    once per approved product and shared by all of its brands.
+    once per product and shared by all of its brands; only then do they meet the
+    approvals.
     """
     catalogue = dedup_by_key(load_products(inputs.products))
     brand_products = (
@@ -57,8 +59,8 @@ def all_brands_series(inputs: ProfileInputs, market: str, run_date: dt.date, top
         .distinct()
         .join(catalogue, on="id")
     )
-    approved = brand_products.select("id").distinct()
-    stats = monthly_stats(with_month(selected_sales(inputs, approved, market, run_date)), top_n)
+    scoped = filter_as_of(filter_market(parsed_sales(raw_cutoff_prefilter(inputs.sales, run_date)), market), run_date)
+    stats = monthly_stats(monthly_facts(scoped), top_n)
     spine = month_spine(brand_products.select("brand", "id", "name"))
     return zero_fill(spine, stats).select("brand", *SERIES_COLUMNS)
 

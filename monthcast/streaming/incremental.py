@@ -9,8 +9,8 @@ plus a ``merges`` table of the delivery windows already applied, each with
 the log batch it wrote. A merge aggregates only the new deliveries, merges
 their partials into the stored partials of the product-months they touch,
 recomputes those product-months and appends just them to the logs; every
-other row stays as stored. Applying a window that is already recorded does
-nothing. A merge that stopped before it was recorded is redone under the same
+other row stays as stored. Each merge starts where the last recorded window
+ended, so merging twice without new deliveries does nothing. A merge that stopped before it was recorded is redone under the same
 batch number, reading the store as it was before that batch, so it never
 counts deliveries twice.
 """
@@ -37,6 +37,7 @@ from monthcast.streaming import changelog
 PARTIAL_KEYS = [*PRODUCT_MONTH, "sellerID"]
 PROFILE_KEYS = ["id", "monthNum"]
 
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 _MERGES_SCHEMA = "deliveredFrom timestamp, deliveredBefore timestamp, batch bigint, mergedAt timestamp"
 
 
@@ -80,17 +81,26 @@ def build_store(inputs: ProfileInputs, brand: str, market: str, run_date: dt.dat
 
 
 def merge_deliveries(inputs: ProfileInputs, brand: str, market: str, run_date: dt.date, top_n: int,
-                     store_dir: str, delivered_from: dt.datetime, delivered_before: dt.datetime | None = None) -> bool:
-    """Upsert the product-months touched by deliveries in [from, before); False if already merged."""
+                     store_dir: str, delivered_before: dt.datetime | None = None) -> bool:
+    """Upsert the product-months touched by deliveries since the last merge; False if there are none.
+
+    A merge starts where the last one ended and ends at ``delivered_before``, or
+    just after the newest delivery present. That end is fixed and recorded, so
+    no delivery is left out or counted twice, whatever is merged next.
+    """
     spark = inputs.sales.sparkSession
     paths = _paths(store_dir)
     windows = merged_windows(inputs, store_dir)
-    seen = windows.where(
-        F.col("deliveredFrom").eqNullSafe(F.lit(delivered_from).cast("timestamp"))
-        & F.col("deliveredBefore").eqNullSafe(F.lit(delivered_before).cast("timestamp"))
-    )
-    if seen.limit(1).count():
+    # As microseconds, so that no session time zone plays a part.
+    start = windows.agg(F.max(F.unix_micros("deliveredBefore"))).first()[0]
+    if delivered_before is None:
+        newest = inputs.sales.agg(F.max(F.unix_micros("loadedAt"))).first()[0]
+        end = start if newest is None else newest + 1
+    else:
+        end = spark.range(1).select(F.unix_micros(F.lit(delivered_before).cast("timestamp"))).first()[0]
+    if end <= start:
         return False
+    delivered_from, delivered_before = (_EPOCH + dt.timedelta(microseconds=m) for m in (start, end))
     batch = windows.agg(F.max("batch")).first()[0] + 1
 
     products = selected_products(inputs, brand)

@@ -44,6 +44,16 @@ def test_seasonal_forecast_beats_flat_mean_on_held_out_year(spark):
     assert model_error < 0.5 * flat_error
 
 
+def test_short_flat_history_forecasts_flat_and_unsold_products_zero(spark):
+    rows = [("A", dt.date(2016, month, 1), "S1", 100) for month in (10, 11, 12)]
+    history = spark.createDataFrame(rows, "productCode string, date date, sellerID string, quantity bigint")
+    products = spark.createDataFrame([("A",), ("B",)], "id string")
+    found = seasonal_forecast(history, dt.date(2016, 12, 31), 12, products)
+    values = {(r["id"], r["horizon"]): r["forecast"] for r in found.collect()}
+    assert values == {(p, h): v for p, v in (("A", 100.0), ("B", 0.0)) for h in range(1, 13)}
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_segments_separate_two_seasonal_shapes(spark):
     summer = [0, 0, 1, 2, 6, 9, 10, 9, 5, 1, 0, 0]
     winter = [9, 10, 6, 2, 1, 0, 0, 0, 1, 3, 7, 10]

@@ -136,10 +136,18 @@ def test_incremental_merge_equals_full_run_and_survives_a_half_merge(spark, scra
     args = ("acme", "it", dt.date(2017, 6, 30), 2, store)
     incremental.build_store(inputs, *args, LOADED)
     # A merge that stopped after writing part of its log batch, before recording itself.
-    half = spark.createDataFrame([("P2", 3, "S2", 1, 6, decimal.Decimal(36), 6, 6)],
-                                 "productCode string, monthNum int, sellerID string, _n bigint, _s1 bigint, "
-                                 "_s2 decimal(38,0), _minpos bigint, _max bigint")
+    half = spark.createDataFrame([("P2", 3, "S2", 1, decimal.Decimal(6), decimal.Decimal(36), 36.0, 6, 6)],
+                                 "productCode string, monthNum int, sellerID string, _n bigint, _s1 decimal(38,0), "
+                                 "_s2 decimal(38,0), _s2_rough double, _minpos bigint, _max bigint")
     changelog.append_changes(half, os.path.join(store, "seller_partials"), 1)
-    assert incremental.merge_deliveries(inputs, *args, LOADED) is True
-    assert incremental.merge_deliveries(inputs, *args, LOADED) is False
+    assert incremental.merge_deliveries(inputs, *args) is True
+    assert incremental.merge_deliveries(inputs, *args) is False
     assert spark_rows(incremental.read_store(inputs, store)) == spark_rows(full)
+
+    # A delivery that comes after the merge is counted by the next one, and only once.
+    newest = [sale_row(*r, loaded=LOADED + dt.timedelta(days=2)) for r in SALES[:3]]
+    grown = ProfileInputs(base.products, base.homologations, sales_frame(spark, early + late + newest))
+    assert incremental.merge_deliveries(grown, *args) is True
+    assert incremental.merge_deliveries(grown, *args, LOADED) is False
+    full = brand_market_series(grown, "acme", "it", "20170630", 2, strict=False)
+    assert spark_rows(incremental.read_store(grown, store)) == spark_rows(full)

@@ -51,6 +51,7 @@ def fingerprint(text: str) -> bytes:
         runs = words[:-1] * _ODD[0] + (words[1:] ^ (words[1:] >> np.uint64(29))) * _ODD[1]
         runs = (runs ^ (runs >> np.uint64(32))) * _ODD[2]
         counts += np.bincount((runs >> np.uint64(55)).view(np.int64), minlength=2 * CONTENT)
+        counts[0] -= len(runs) - np.count_nonzero(runs)  # runs inside the gaps belong to no paragraph
     content = (counts[::2] - counts[1::2]).astype("<u2")
     return identity.astype("<u8").tobytes() + content.tobytes()
 

@@ -10,7 +10,8 @@ several positions meet in a shuffle:
 
 1. Every string of 400 bytes is put under the smallest identifier of 200 bytes
    inside it. Neighbouring positions share it, and become one run. Runs under an
-   identifier that occurs once are settled, which is most of the corpus, but for periodic ones.
+   identifier that occurs once are settled, unless they are periodic; that is
+   most of the corpus.
 2. Runs whose bytes are all equal are repeated as a whole.
 3. The rest, the edges of repeated passages, are refined to single positions,
    with one run standing for all that are equal to it.
@@ -40,6 +41,7 @@ PART = 250_000
 _random = np.random.default_rng(11)
 _BYTES = _random.integers(1, 2**63, 256, np.uint64)
 _ONE, _OTHER, _MIX = (int(x) * 2 + 1 for x in _random.integers(2**61, 2**62, 3))
+_STRING = "bucket long, string long, copies long, id long, start int"
 _RUN = "bucket long, content long, id long, start int, n int, inside boolean"
 
 
@@ -232,11 +234,10 @@ def without_repeats(
     edges = open_runs.where("kinds > 1 or inside").groupBy("run.id").agg(
         F.collect_list(F.struct("bucket", "copies", "run.start", "run.n")).alias("runs")
     )
-    strings = (
-        texts.join(edges, "id").select("id", "text", "runs")
-        .mapInArrow(_find_strings(inner, length), "bucket long, string long, copies long, id long, start int")
-        .checkpoint()
+    texts.join(edges, "id").select("id", "text", "runs").mapInArrow(_find_strings(inner, length), _STRING).write.parquet(
+        f"{folder}/strings"
     )
+    strings = spark.read.schema(_STRING).parquet(f"{folder}/strings")
     repeated = strings.groupBy("bucket", "string").agg(F.sum("copies").alias("n")).where("n > 1").select("bucket", "string")
     single = strings.where("copies = 1").join(repeated, ["bucket", "string"]).select("id", "start", F.lit(1).alias("n"))
     found = whole.unionByName(single).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))

@@ -93,7 +93,7 @@ def in_order_with_next(docs: DataFrame, id_column: str, text: str, rows_per_rang
     value = F.col(f"`{id_column}`").cast("double")
     shares = [i / ranges for i in range(1, ranges)]
     bounds = docs.select(F.percentile_approx(value, shares, 20 * ranges)).first()[0] or []
-    splits = [float("-inf"), *sorted(set(bounds)), float("inf")]
+    splits = [float("-inf"), *sorted({*bounds} or {0.0}), float("inf")]
     rows = docs.select(
         F.col(f"`{id_column}`").alias("id"),
         text_of(F.col(f"`{text}`")).alias("text"),

@@ -30,3 +30,8 @@ def utc_day(ts_col: Column | str) -> Column:
     """UTC calendar day of a timestamp, independent of the session time zone."""
     ts = F.col(ts_col) if isinstance(ts_col, str) else ts_col
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def month_end(index: Column) -> Column:
+    """The last day of a month given as months since year 0."""
+    return F.last_day(F.make_date(F.floor(index / 12).cast("int"), (index % 12 + 1).cast("int"), F.lit(1)))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthcast.functions.calendar import month_index
@@ -29,27 +29,66 @@ def monthly_history(selected_sales: DataFrame) -> DataFrame:
 def trend_forecast(selected_sales: DataFrame, run_date: dt.date) -> DataFrame:
     """Straight-line trend per product and its value for the month after the run date."""
     end = run_date.year * 12 + run_date.month - 1
-    hist = monthly_history(selected_sales)
-    per = hist.groupBy("id").agg(
-        F.min("m").alias("first"),
-        F.sum(F.col("y").cast("double")).alias("sy"),
-        F.sum(F.col("m").cast("double") * F.col("y").cast("double")).alias("smy"),
-    )
-    t_last = (F.lit(end) - F.col("first")).cast("double")
+    return _fitted_line(monthly_history(selected_sales).groupBy("id").agg(*_line_sums()), F.lit(end))
+
+
+def _line_sums(used: Column | None = None) -> list[Column]:
+    """What a line fit needs of a product's monthly units, of the months ``used``."""
+    m, y = (F.col(c) if used is None else F.when(used, F.col(c)) for c in ("m", "y"))
+    return [
+        F.min(m).alias("first"),
+        F.sum(y.cast("double")).alias("sy"),
+        F.sum(m.cast("double") * y.cast("double")).alias("smy"),
+    ]
+
+
+def _fitted_line(per: DataFrame, end: Column, *carried: str) -> DataFrame:
+    """The line of each row of sums whose history ends with month ``end``, and its next value."""
+    t_last = (end - F.col("first")).cast("double")
     n = t_last + 1
     st = t_last * (t_last + 1) / 2
     stt = t_last * (t_last + 1) * (2 * t_last + 1) / 6
     sty = F.col("smy") - F.col("first").cast("double") * F.col("sy")
     denom = n * stt - st * st
     slope = F.when(denom > 0, (n * sty - st * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    shaped = per.select("id", n.cast("int").alias("monthsUsed"), slope.alias("slope"), "sy", st.alias("st"), n.alias("n"), t_last.alias("T"))
+    shaped = per.select("id", *carried, n.cast("int").alias("monthsUsed"), slope.alias("slope"), "sy", st.alias("st"), n.alias("n"), t_last.alias("T"))
     intercept = (F.col("sy") - F.col("slope") * F.col("st")) / F.col("n")
     return shaped.select(
-        "id", "monthsUsed", intercept.alias("intercept"), "slope",
+        "id", *carried, "monthsUsed", intercept.alias("intercept"), "slope",
         (intercept + F.col("slope") * (F.col("T") + 1)).alias("forecast"),
     )
 
 
+def trend_backtest(selected_sales: DataFrame, run_date: dt.date, origins: int) -> DataFrame:
+    """Errors of the trend forecast at the last ``origins`` month ends whose next month is over.
+
+    Each origin uses only sales up to its month end. All origins come from one
+    monthly history: a month's units count at every origin that knows them, and
+    as the actual value at the origin just before. ``naiveError`` is the error of
+    repeating the origin's own month.
+    """
+    if origins < 1:
+        raise ValueError("origins must be at least 1")
+    next_day = run_date + dt.timedelta(days=1)
+    last = next_day.year * 12 + next_day.month - 3
+    m, origin = F.col("m"), F.col("origin")
+    at_origins = monthly_history(selected_sales).where(m <= last + 1).withColumn(
+        "origin", F.explode(F.sequence(F.greatest(F.lit(last - origins + 1), m - 1), F.lit(last)))
+    )
+    units_in = lambda month: F.coalesce(F.sum(F.when(m == month, F.col("y"))), F.lit(0)).cast("double")
+    sums = at_origins.groupBy("id", "origin").agg(
+        *_line_sums(m <= origin), units_in(origin + 1).alias("actual"), units_in(origin).alias("latest")
+    )
+    forecasts = _fitted_line(sums.where(F.col("first").isNotNull()), origin, "actual", "latest")
+    error = F.col("forecast") - F.col("actual")
+    return forecasts.groupBy("id").agg(
+        F.count(F.lit(1)).alias("origins"),
+        F.avg(F.abs(error)).alias("meanAbsoluteError"),
+        F.avg(error).alias("bias"),
+        F.avg(F.abs(F.col("latest") - F.col("actual"))).alias("naiveError"),
+    )
+
+
 def seasonal_forecast(
     selected_sales: DataFrame, run_date: dt.date, horizon: int = 12, products: DataFrame | None = None
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from monthcast.functions.parsing import (
     parse_signed_long,
     parse_yyyymmdd,
     split_vehicle,
+    strip_blanks,
 )
 from monthcast.sources.tables import RAW_SALES_COLUMNS
 
@@ -47,10 +48,11 @@ def normalize_dates(sales: DataFrame, column: str = "date") -> DataFrame:
     return sales.select(F.col(column).alias("rawDate"), parse_yyyymmdd(column).alias("date"))
 
 
-def _with_parsed_fields(sales: DataFrame) -> DataFrame:
-    """Raw sale columns plus the four parsed fields under ``_``-prefixed names."""
+def _with_parsed_fields(sales: DataFrame, *carried: str) -> DataFrame:
+    """Raw sale columns plus the parsed fields under ``_``-prefixed names."""
     return sales.select(
         *RAW_SALES_COLUMNS,
+        *carried,
         parse_yyyymmdd("date").alias("_date"),
         parse_signed_long("quantity").alias("_quantity"),
         parse_decimal_number("pricePerUnit").alias("_price"),
@@ -114,14 +116,14 @@ def parsed_homologations(homologations: DataFrame) -> DataFrame:
     )
 
 
-def sales_with_reason(sales: DataFrame) -> DataFrame:
-    """Raw sale columns, the parsed ``_date``, ``_quantity``, ``_price`` and ``reason``.
+def sales_with_reason(sales: DataFrame, *carried: str) -> DataFrame:
+    """Raw sale columns, those ``carried``, the parsed ``_date``, ``_quantity``, ``_price`` and ``reason``.
 
     ``reason`` is the first failing field in the order date, quantity, price,
     region ('bad_date', 'bad_quantity', 'bad_price', 'missing_region'), or
     NULL when the row parses.
     """
-    return _with_parsed_fields(sales).withColumn("reason", _first_failure())
+    return _with_parsed_fields(sales, *carried).withColumn("reason", _first_failure())
 
 
 def sales_parse_errors(sales: DataFrame) -> DataFrame:
@@ -131,6 +133,23 @@ def sales_parse_errors(sales: DataFrame) -> DataFrame:
 
 def homologation_parse_errors(homologations: DataFrame) -> DataFrame:
     """Raw approval rows whose descriptor cannot be split into three fields."""
-    reason = F.when(F.col("vehicle").isNull(), F.lit("missing_vehicle")).otherwise(F.lit("too_few_fields"))
-    checked = homologations.select("productCode", "vehicle", split_vehicle("vehicle").isNull().alias("_bad"))
-    return keep_rows(checked.withColumn("reason", reason), F.col("_bad"), ["reason"], ["productCode", "vehicle"])
+    checked = homologations_with_reason(homologations)
+    return keep_rows(checked, F.col("reason").isNotNull(), ["reason"], ["productCode", "vehicle"])
+
+
+def homologations_with_reason(homologations: DataFrame, *carried: str) -> DataFrame:
+    """Raw approval columns, those ``carried`` and ``reason``: why the row fails to parse, or NULL."""
+    reason = F.when(F.col("vehicle").isNull(), F.lit("missing_vehicle")).when(
+        split_vehicle("vehicle").isNull(), F.lit("too_few_fields")
+    )
+    return homologations.select("productCode", "vehicle", *carried, reason.alias("reason"))
+
+
+def trimmed(raw: DataFrame) -> DataFrame:
+    """A raw table without blanks and control characters at the ends of its texts, and each row as delivered.
+
+    NULL stays NULL; inner characters, case and other column types stay. The
+    struct ``_delivered`` holds the untouched row.
+    """
+    texts = [strip_blanks(c).alias(c) if kind == "string" else F.col(c) for c, kind in raw.dtypes]
+    return raw.select(*texts, F.struct(*raw.columns).alias("_delivered"))

@@ -7,6 +7,8 @@ Spark's runtime statistics say it is small, a shuffled join otherwise).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +16,12 @@ from monthcast.functions.parsing import split_vehicle
 from monthcast.operators.ingest import (
     homologation_parse_errors,
     load_homologations,
+    load_sales,
     parsed_homologations,
     sales_with_reason,
 )
-from monthcast.operators.selection import dedup_by_key
+from monthcast.operators.measures import as_long, wide_sum
+from monthcast.operators.selection import dedup_by_key, market_predicate
 from monthcast.sources.tables import RAW_SALES_COLUMNS
 
 
@@ -168,3 +172,39 @@ def unsold_products(selected: DataFrame, selected_sales: DataFrame) -> DataFrame
     """Selected products without any selected sale."""
     sold = selected_sales.select(F.col("productCode").alias("id"))
     return selected.join(sold, on="id", how="left_anti")
+
+
+#: What can become of a sale row in a profile run; the first that applies counts.
+SALE_OUTCOMES = ("parse_error", "other_market", "after_run_date", "unknown_product", "not_approved", "counted")
+
+
+def run_sales_audit(
+    products: DataFrame, brand_products: DataFrame, sales: DataFrame, market: str, run_date: dt.date
+) -> DataFrame:
+    """Rows and units of the raw sale feed by what becomes of them in one profile run.
+
+    Returns one row per outcome, also where no sale has it. Sales are added up per
+    product before they meet the catalogue and the brand's products. The units of
+    rows that fail to parse are NULL.
+    """
+    early = (
+        F.when(F.col("parseError"), "parse_error")
+        .when(~market_predicate(market), "other_market")
+        .when(F.col("date") > F.lit(run_date), "after_run_date")
+    )
+    loaded = load_sales(sales).select(early.alias("_early"), "productCode", "quantity")
+    per_code = loaded.groupBy("_early", F.when(F.col("_early").isNull(), F.col("productCode")).alias("productCode")).agg(
+        F.count(F.lit(1)).alias("_rows"), wide_sum(F.col("quantity")).alias("_units")
+    )
+    marked = mark_known(mark_known(per_code, products), brand_products, flag="_approved")
+    outcome = F.coalesce(
+        "_early",
+        F.when(~F.col("_known"), "unknown_product").when(~F.col("_approved"), "not_approved").otherwise("counted"),
+    )
+    found = marked.groupBy(outcome.alias("outcome")).agg(F.sum("_rows").alias("_rows"), F.sum("_units").alias("_units"))
+    listed = sales.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, SALE_OUTCOMES))).alias("outcome"))
+    return listed.join(found, "outcome", "left").select(
+        "outcome",
+        F.coalesce("_rows", F.lit(0)).cast("bigint").alias("rowCount"),
+        F.when(F.col("outcome") != "parse_error", F.coalesce(as_long(F.col("_units")), F.lit(0))).alias("units"),
+    )

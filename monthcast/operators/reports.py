@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from monthcast.functions.calendar import month_index
 from monthcast.functions.calendar import utc_day
-from monthcast.functions.ranking import rank_desc
+from monthcast.functions.ranking import rank_desc, with_running_totals
+from monthcast.operators.measures import as_long, wide_sum
 from monthcast.operators.selection import dedup_by_key
 
 
@@ -334,3 +335,61 @@ def seller_churn(scoped_sales: DataFrame, run_date: dt.date) -> DataFrame:
     )
     stopped = named.withColumn("stoppedEntirely", ~F.max("_latest").over(Window.partitionBy("sellerID")))
     return stopped.where(~F.col("_latest")).drop("_latest")
+
+
+def product_abc_classes(products: DataFrame, selected_sales: DataFrame) -> DataFrame:
+    """Products by rank of net units, in classes A, B and C by the share sold before them.
+
+    A product is A while those ranked above it hold less than 80% of all units
+    sold, then B up to 95%, else C; without net units it is always C. Products
+    that never sold are ranked too, ties by id.
+    """
+    sold = selected_sales.groupBy(F.col("productCode").alias("id")).agg(as_long(wide_sum(F.col("quantity"))).alias("netUnits"))
+    units = products.join(sold, "id", "left").select("id", "name", F.coalesce("netUnits", F.lit(0)).alias("netUnits"))
+    net = F.greatest("netUnits", F.lit(0)).cast("decimal(28,0)")
+    ranked = with_running_totals(
+        units.withColumn("_net", net), [F.col("netUnits").desc(), F.col("id").asc()], "_net"
+    )
+    before = F.col("_before")
+    less_than = lambda percent: before * 100 < F.col("_total") * percent
+    positive = F.col("netUnits") > 0
+    return ranked.select(
+        "id", "name", "netUnits", F.col("_rank").cast("int").alias("rank"),
+        F.when(positive, (before + F.col("_net")).cast("double") / F.col("_total").cast("double")).alias("cumulativeShare"),
+        F.when(positive & less_than(80), "A").when(positive & less_than(95), "B").otherwise("C").alias("abcClass"),
+    )
+
+
+def products_sold_together(scoped_sales: DataFrame, min_baskets: int) -> DataFrame:
+    """Pairs of products found in at least ``min_baskets`` baskets, with confidence and lift.
+
+    A basket is what one seller sold on one day, returns aside. Only products in
+    enough baskets can form such a pair, so the others go before the baskets
+    meet themselves; pairs are counted before they are shuffled.
+    """
+    if min_baskets < 1:
+        raise ValueError("min_baskets must be at least 1")
+    basket = ["sellerID", "date"]
+    items = (
+        scoped_sales.where((F.col("quantity") > 0) & F.col("sellerID").isNotNull() & F.col("productCode").isNotNull())
+        .select(*basket, "productCode").distinct()
+    )
+    baskets = items.select(*basket).distinct().agg(F.count(F.lit(1)).alias("_all"))
+    frequent = items.groupBy("productCode").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_baskets)
+    usable = items.join(frequent.select("productCode"), "productCode", "left_semi")
+    pairs = (
+        usable.withColumnRenamed("productCode", "productA")
+        .join(usable.withColumnRenamed("productCode", "productB"), basket)
+        .where(F.col("productA") < F.col("productB"))
+        .groupBy("productA", "productB").agg(F.count(F.lit(1)).alias("sharedBaskets"))
+        .where(F.col("sharedBaskets") >= min_baskets)
+    )
+    in_a = frequent.select(F.col("productCode").alias("productA"), F.col("_n").alias("_a"))
+    in_b = frequent.select(F.col("productCode").alias("productB"), F.col("_n").alias("_b"))
+    shared, a, b = (F.col(c).cast("double") for c in ("sharedBaskets", "_a", "_b"))
+    return pairs.join(in_a, "productA").join(in_b, "productB").select(
+        "productA", "productB", "sharedBaskets",
+        (shared / a).alias("confidenceAB"),
+        (shared / b).alias("confidenceBA"),
+        (shared * baskets.scalar().cast("double") / (a * b)).alias("lift"),
+    )

@@ -16,7 +16,7 @@ import calendar
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthcast.operators.ingest import (
@@ -154,15 +154,13 @@ _RAW_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm
 def quarantine(inputs: ProfileInputs) -> DataFrame:
     """Rows a lenient run sets aside: table name, raw row as JSON, reason."""
     sales_bad = sales_parse_errors(inputs.sales)
+    sales_row = F.struct(*[c for c in sales_bad.columns if c != "reason"])
     homs_bad = homologation_parse_errors(inputs.homologations)
-    return sales_bad.select(
-        F.lit("cross_sales").alias("tableName"),
-        F.to_json(F.struct(*[c for c in sales_bad.columns if c != "reason"]), _RAW_JSON).alias("rawRow"),
-        "reason",
-    ).unionByName(
-        homs_bad.select(
-            F.lit("homologations").alias("tableName"),
-            F.to_json(F.struct("productCode", "vehicle"), _RAW_JSON).alias("rawRow"),
-            "reason",
-        )
+    return set_aside("cross_sales", sales_bad, sales_row).unionByName(
+        set_aside("homologations", homs_bad, F.struct("productCode", "vehicle"))
     )
+
+
+def set_aside(table: str, rows: DataFrame, raw_row: Column) -> DataFrame:
+    """Quarantine rows of one table from its rejected rows, which have a ``reason``."""
+    return rows.select(F.lit(table).alias("tableName"), F.to_json(raw_row, _RAW_JSON).alias("rawRow"), "reason")

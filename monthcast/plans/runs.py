@@ -27,7 +27,7 @@ from monthcast.operators import (
     selection,
     series,
 )
-from monthcast.plans import profile_job, variants
+from monthcast.plans import cleaning, profile_job, variants
 from monthcast.plans import requests as request_plans
 from monthcast.plans.profile_job import ProfileInputs
 from monthcast.sources import csv_export, outputs
@@ -38,7 +38,7 @@ from monthcast.sources.tables import (
     read_sales,
     table_path,
 )
-from monthcast.streaming import incremental
+from monthcast.streaming import incremental, month_store
 
 # A typical request: one brand, one country market, a mid-year cutoff, top 3.
 EXAMPLE = {
@@ -658,3 +658,79 @@ def seller_churn(
 ) -> DataFrame:
     """Sellers of a market whose sales in a month of the year stopped in the latest year."""
     return reports.seller_churn(_scoped(spark, tables_dir, market, run_date), run_date)
+
+
+def clean_inputs(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The inputs trimmed and without unparseable rows, written for strict runs; returns the cleaned sales.
+
+    ``output_dir`` gets the three tables as ``<name>.parquet`` and the rows left
+    out, as delivered, in ``quarantine``.
+    """
+    root = output_dir or outputs.fresh_folder(spark, "clean-inputs")
+    kept, left_out = cleaning.cleaned(ProfileInputs.from_folder(spark, tables_dir))
+    outputs.write_new_parquet(left_out, f"{root}/quarantine")
+    outputs.write_new_parquet(kept.products, table_path(root, "products"))
+    outputs.write_new_parquet(kept.homologations, table_path(root, "homologations"))
+    outputs.write_new_parquet(kept.sales, table_path(root, "cross_sales"))
+    return _sales(spark, root)
+
+
+def sales_month_store(
+    spark: SparkSession,
+    tables_dir: str,
+    delivered_cutoff: dt.datetime = dt.datetime(2017, 3, 1, tzinfo=dt.timezone.utc),
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Typed sales split by calendar month: built up to a delivery time, then the later ones merged in."""
+    store = store_dir or outputs.fresh_folder(spark, "sales-by-month")
+    month_store.create_store(spark, store)
+    month_store.merge_deliveries(_sales(spark, tables_dir), store, delivered_cutoff)
+    month_store.merge_deliveries(_sales(spark, tables_dir), store)
+    return month_store.read_months(spark, store)
+
+
+def series_history(
+    spark: SparkSession,
+    tables_dir: str,
+    start: dt.date = dt.date(2016, 1, 1),
+    end: dt.date = EXAMPLE["run_date"],
+    brand: str = EXAMPLE["brand"],
+    market: str = EXAMPLE["market"],
+    top_n: int = EXAMPLE["top_n"],
+) -> DataFrame:
+    """The brand's profiles as they stood at every month end of a period, as versions."""
+    return variants.series_history(ProfileInputs.from_folder(spark, tables_dir), brand, market, top_n, start, end)
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str, origins: int = 12, **params) -> DataFrame:
+    """How far the trend forecast was off over the last months, per selected product."""
+    p = {**EXAMPLE, **params}
+    sales = sales_of_interest(spark, tables_dir, p["brand"], p["market"], p["run_date"])
+    return forecast.trend_backtest(sales, p["run_date"], origins)
+
+
+def run_sales_audit(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    """Every row of the sale feed by what becomes of it in one profile run."""
+    p = {**EXAMPLE, **params}
+    inputs = ProfileInputs.from_folder(spark, tables_dir)
+    selected = profile_job.selected_products(inputs, p["brand"])
+    return quality.run_sales_audit(inputs.products, selected, inputs.sales, p["market"], p["run_date"])
+
+
+def product_abc_classes(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    """The brand's products in classes A, B and C by their share of units sold in the market."""
+    p = {**EXAMPLE, **params}
+    inputs = ProfileInputs.from_folder(spark, tables_dir)
+    products = profile_job.selected_products(inputs, p["brand"])
+    return reports.product_abc_classes(products, profile_job.selected_sales(inputs, products, p["market"], p["run_date"]))
+
+
+def products_sold_together(
+    spark: SparkSession,
+    tables_dir: str,
+    min_baskets: int = 2,
+    market: str = EXAMPLE["market"],
+    run_date: dt.date = EXAMPLE["run_date"],
+) -> DataFrame:
+    """Pairs of products that the same seller often sells on the same day."""
+    return reports.products_sold_together(_scoped(spark, tables_dir, market, run_date), min_baskets)

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthcast.functions.calendar import month_name
+from monthcast.functions.calendar import month_end, month_index, month_name
 from monthcast.operators.ingest import load_products, parsed_homologations, parsed_sales
 from monthcast.operators.measures import (
     merge_partials,
@@ -148,3 +148,45 @@ def series_run_diff(
         F.col("totalSales_1").alias("totalBefore"), F.col("totalSales_2").alias("totalAfter"),
         (~F.col("topSellers_1").eqNullSafe(F.col("topSellers_2"))).alias("sellersChanged"),
     )
+
+
+def _changes_from(bucket: Column, first: int, last: int) -> Column:
+    """Month ends from ``bucket`` to ``last`` at which a profile row of ``monthNum`` can change.
+
+    These are the first run date and the ends of later months of that name.
+    """
+    named = F.lit(first + 1) + F.pmod(F.col("monthNum") - 1 - F.lit(first + 1), F.lit(12))
+    later = F.when(named <= last, F.sequence(named, F.lit(last), F.lit(12))).otherwise(F.array().cast("array<int>"))
+    return F.filter(F.concat(F.array(F.lit(first)), later), lambda run: run >= bucket)
+
+
+def series_history(
+    inputs: ProfileInputs, brand: str, market: str, top_n: int, start: dt.date, end: dt.date
+) -> DataFrame:
+    """A brand's profiles at every month end from ``start``'s month to ``end``'s, as versions.
+
+    A version is a row of the dense profiles with the first and last run date at
+    which it held. A month of the year changes only when a month of that name
+    ends, so each per-seller partial counts at one run date a year, and no
+    profile is computed for every run date.
+    """
+    first, last = (d.year * 12 + d.month - 1 for d in (start, end))
+    if first > last:
+        raise ValueError("the first month must not be after the last")
+    products = selected_products(inputs, brand)
+    last_day = dt.date((last + 1) // 12, (last + 1) % 12 + 1, 1) - dt.timedelta(days=1)
+    facts = with_month(selected_sales(inputs, products, market, last_day)).withColumn(
+        "_from", F.greatest(month_index("date"), F.lit(first))
+    )
+    keys = ["productCode", "_run", "monthNum"]
+    partials = seller_partials(facts, ["productCode", "_from", "monthNum"])
+    per_run = merge_partials(partials.withColumn("_run", F.explode(_changes_from(F.col("_from"), first, last))), keys)
+    spine = month_spine(products).withColumn("_run", F.explode(_changes_from(F.lit(first), first, last)))
+    dense = zero_fill(spine, stats_from_partials(per_run, top_n, keys), keys=("id", "_run", "monthNum"), stat_keys=keys)
+    by_run = Window.partitionBy("id", "monthNum").orderBy("_run")
+    count = F.col("transactionsCount")
+    versions = dense.withColumn("_before", F.lag(count).over(by_run)).where(F.col("_before").isNull() | (F.col("_before") != count))
+    until = F.coalesce(F.lead("_run").over(by_run) - 1, F.lit(last))
+    return versions.select(
+        *SERIES_COLUMNS[:3], month_end(F.col("_run")).alias("validFrom"), month_end(until).alias("validTo"), *SERIES_COLUMNS[3:]
+    )

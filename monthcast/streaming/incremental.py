@@ -33,11 +33,11 @@ from monthcast.operators.measures import (
 from monthcast.operators.series import SERIES_COLUMNS, month_spine, zero_fill
 from monthcast.plans.profile_job import ProfileInputs, selected_products, selected_sales
 from monthcast.streaming import changelog
+from monthcast.streaming.deliveries import delivered, next_window
 
 PARTIAL_KEYS = [*PRODUCT_MONTH, "sellerID"]
 PROFILE_KEYS = ["id", "monthNum"]
 
-_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 _MERGES_SCHEMA = "deliveredFrom timestamp, deliveredBefore timestamp, batch bigint, mergedAt timestamp"
 
 
@@ -46,12 +46,7 @@ def _paths(store_dir: str) -> dict[str, str]:
 
 
 def _deliveries(inputs: ProfileInputs, start: dt.datetime | None, end: dt.datetime | None) -> ProfileInputs:
-    sales = inputs.sales
-    if start is not None:
-        sales = sales.where(F.col("loadedAt") >= F.lit(start))
-    if end is not None:
-        sales = sales.where(F.col("loadedAt") < F.lit(end))
-    return ProfileInputs(inputs.products, inputs.homologations, sales)
+    return ProfileInputs(inputs.products, inputs.homologations, delivered(inputs.sales, start, end))
 
 
 def merged_windows(inputs: ProfileInputs, store_dir: str) -> DataFrame:
@@ -91,16 +86,10 @@ def merge_deliveries(inputs: ProfileInputs, brand: str, market: str, run_date: d
     spark = inputs.sales.sparkSession
     paths = _paths(store_dir)
     windows = merged_windows(inputs, store_dir)
-    # As microseconds, so that no session time zone plays a part.
-    start = windows.agg(F.max(F.unix_micros("deliveredBefore"))).first()[0]
-    if delivered_before is None:
-        newest = inputs.sales.agg(F.max(F.unix_micros("loadedAt"))).first()[0]
-        end = start if newest is None else newest + 1
-    else:
-        end = spark.range(1).select(F.unix_micros(F.lit(delivered_before).cast("timestamp"))).first()[0]
-    if end <= start:
+    window = next_window(inputs.sales, windows, delivered_before)
+    if window is None:
         return False
-    delivered_from, delivered_before = (_EPOCH + dt.timedelta(microseconds=m) for m in (start, end))
+    delivered_from, delivered_before = window
     batch = windows.agg(F.max("batch")).first()[0] + 1
 
     products = selected_products(inputs, brand)

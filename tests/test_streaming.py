@@ -73,3 +73,22 @@ def test_daily_totals_drop_only_too_late_rows(spark, scratch, landing):
     )
     assert spark_rows(got) == spark_rows(want)
     assert on_time.count() < parsed.count()
+
+
+def test_a_day_is_emitted_once_after_it_closes(spark, scratch):
+    """Made-up feed: a sale dated ahead of its delivery joins the others of its day."""
+    deliveries = [
+        ("20170120", dt.datetime(2017, 1, 2), "5"), ("20170102", dt.datetime(2017, 1, 2, 9), "1"),
+        ("20170102", dt.datetime(2017, 1, 9), "2"), ("20170120", dt.datetime(2017, 1, 20, 8), "3"),
+        ("20170125", dt.datetime(2017, 1, 28), "1"), ("20190101", dt.datetime(2017, 1, 29), "7"),
+    ]
+    landing, sink, ck = (os.path.join(scratch, n) for n in ("feed", "daily", "ck"))
+    for day, loaded, quantity in deliveries:
+        row = sale_row(day, "P1", "S1", "ITC11", quantity, loaded=loaded)
+        spark.createDataFrame([row], SALES_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    run_to_end([daily_totals.start_daily_totals(spark, landing, sink, ck, partitions=2)])
+    closed = {(r["country"], r["saleDate"].isoformat(), r["totalSales"]) for r in spark.read.parquet(sink).collect()}
+    assert closed == {("IT", "2017-01-02", 3), ("IT", "2017-01-20", 8)}
+    still_open = {(r["saleDate"].isoformat(), r["totalSales"]) for r in daily_totals.open_days(spark, ck).collect()}
+    assert still_open == {("2017-01-25", 1), ("2019-01-01", 7)}
+    assert daily_totals.read_daily_totals(spark, sink, ck).count() == 4

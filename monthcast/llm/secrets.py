@@ -1,7 +1,7 @@
 """Secrets in texts: keys, tokens and passwords that nobody meant to publish.
 
 Any run of sixteen or more letters, digits and signs with a digit in it may be a
-secret. A random forest then removes the false positives: hashes, addresses, file
+secret; the name and equals sign before it are not part of it. A random forest then removes the false positives: hashes, addresses, file
 names and other long words. It looks at the candidate's length, how often its
 kind of character changes, how much of it a small dictionary covers, the path of
 its document and the words beside it.
@@ -24,9 +24,14 @@ from pyspark.sql import functions as F
 
 from monthcast.llm.words import text_of, with_value
 
-_SIGNS = "A-Za-z_+/=.-"
-#: Starts only where a run starts, so that long runs are looked at once.
-CANDIDATE = rf"(?<![0-9{_SIGNS}])(?=[{_SIGNS}]*[0-9])[0-9{_SIGNS}]{{16,}}"
+_SIGNS = "A-Za-z_+/.-"
+_RUN = f"[0-9{_SIGNS}]"
+#: Starts only where a run starts, so that long runs are looked at once. An equals sign is
+#: padding at the end; elsewhere it stands between a name and its value.
+CANDIDATE = (
+    rf"(?<!{_RUN})(?=[{_SIGNS}]*[0-9])"
+    rf"(?:(?={_RUN}{{14,15}}=|{_RUN}{{16}}){_RUN}{{14,}}+(?:(?<={_RUN}{{15}})=|==)(?![0-9={_SIGNS}])|{_RUN}{{16,}}+)"
+)
 MASK = "[secret]"
 
 # Parts of words that names and addresses are made of, and random strings are not.
@@ -56,7 +61,7 @@ def features(value: Column, before: Column, after: Column, path: Column) -> Colu
         yes(F.rlike(before, F.lit(r"""[:=]\s*["']?$"""))),
         yes(F.rlike(before, F.lit(SECRET_WORDS))),
         yes(F.rlike(before, F.lit(PLAIN_WORDS))),
-        yes(F.rlike(before, F.lit(r"(@|://\S*)$")) | F.startswith(after, F.lit("@"))),
+        yes(F.rlike(before, F.lit(r"(@|://[^\s?#]*)$")) | F.startswith(after, F.lit("@"))),
         yes(F.coalesce(F.rlike(path, F.lit(TEST_PATHS)), F.lit(False))),
     )
     return F.struct(*(m.cast("double").alias(n) for n, m in zip(FEATURES, measured)))
@@ -94,7 +99,10 @@ def example_findings(spark: SparkSession, count: int = 4_000) -> DataFrame:
         ).alias("value"),
         F.concat(
             word("w"), F.lit(" "),
-            pick("k", "commit ", "sha256: ", "md5 = ", "revision ", "see ", "file ", "user@", "https://", "order ", "the "),
+            pick(
+                "k", "commit ", "sha256: ", "md5 = ", "revision ", "see ", "file ", "user@", "https://", "order ", "the ",
+                "commit=", "BUILD_HASH=", "https://example.com/?page=",
+            ),
         ).alias("before"),
     )
     rows = spark.range(count).withColumn("label", F.pmod("id", F.lit(2)).cast("double"))
@@ -143,7 +151,8 @@ def scanned(
         values, pieces = cut["values"], cut["pieces"]
 
         def look(value: Column, at: Column) -> Column:
-            before = F.right(F.get(pieces, at), F.lit(40))
+            # A long name before an equals sign can be a candidate too, and still names the next one.
+            before = F.right(F.concat(F.coalesce(F.get(values, at - 1), F.lit("")), F.get(pieces, at)), F.lit(40))
             score = forest.score(value, before, F.left(F.get(pieces, at + 1), F.lit(20)), place)
             return F.struct(value.alias("value"), score.alias("score"))
 

@@ -167,6 +167,17 @@ def test_secrets(spark):
     assert all(masked[n]["text"] == text for n, text in rows[1:])
 
 
+def test_secrets_in_assignments_without_spaces(spark):
+    """Keys are made up for this test."""
+    forest = secrets.SecretForest(secrets.example_findings(spark))
+    key = hashlib.sha1(b"made up for this test").hexdigest()
+    shapes = ["token={}", "DB_PASSWORD={}\nDB_HOST=db", "see https://a.org/x?api_key={}&page=2", "AWS_SECRET_ACCESS_KEY_2={}", "auth={}==", "commit={}"]
+    docs = spark.createDataFrame([(n, shape.format(key)) for n, shape in enumerate(shapes)], "doc_id long, text string")
+    found = by_id(secrets.masked(docs, forest))
+    wanted = [s.replace("{}==", "{}").format("[secret]") for s in shapes[:-1]] + [f"commit={key}"]
+    assert [found[n]["text"] for n in range(len(shapes))] == wanted
+
+
 def test_block_labeller_on_held_out_pages():
     labeller = block_labeller.trained_labeller()
     right = total = 0

@@ -178,6 +178,28 @@ def test_secrets_in_assignments_without_spaces(spark):
     assert [found[n]["text"] for n in range(len(shapes))] == wanted
 
 
+def test_short_secrets_and_those_without_digits(spark):
+    """Passwords and keys are made up for this test."""
+    forest = secrets.SecretForest(secrets.example_findings(spark))
+    cases = [
+        ('password: "Tr0ub4dor3x"', 'password: "[secret]"'),
+        ('password = "correcthorsebatterystaple"', 'password = "[secret]"'),
+        ("api_key=" + "kqzvbnmwrtplkjhgfdsaqwertyuioplmnbvcx" + "&page=2", "api_key=[secret]&page=2"),
+        ("DB_PASSWORD=hunter,two;x!\nDB_HOST=db", "DB_PASSWORD=[secret]\nDB_HOST=db"),
+        ("{'secret': 'correct horse battery staple'}", "{'secret': '[secret]'}"),
+        ("password: swordfish", "password: [secret]"),
+        *((text, text) for text in (
+            "password: required", "the secret: patience is all you need", "author: Smith", "token = get_token(user)", "password=${DB_PASSWORD}",
+            "No assignment of a password here", "token: " + "," * 20_000,
+        )),
+        ("token=" + "a," * 20_000, None),
+    ]
+    docs = spark.createDataFrame([(n, text) for n, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = by_id(secrets.masked(docs, forest))
+    for n, (text, wanted) in enumerate(cases):
+        assert wanted is None or found[n]["text"] == wanted
+
+
 def test_block_labeller_on_held_out_pages():
     labeller = block_labeller.trained_labeller()
     right = total = 0

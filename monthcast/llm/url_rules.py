@@ -86,13 +86,8 @@ def tokens_of(url: Column) -> Column:
     return F.array_distinct(F.filter(plain, lambda t: ~F.endswith(t, F.lit(":"))))
 
 
-def mined_rules(
-    labelled: DataFrame, least_support: float = 0.01, least_confidence: float = 0.6, most_rows: int = 200_000
-) -> list[TokenRule]:
-    """Rules from rows of (tokens, verdict), learnt from about ``most_rows`` of them at most."""
-    part = most_rows / max(1, labelled.count())
-    if part < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("tokens"), F.lit(1_000_000)) < int(part * 1_000_000))
+def mined_rules(labelled: DataFrame, least_support: float = 0.01, least_confidence: float = 0.6) -> list[TokenRule]:
+    """Rules learnt from all rows of (tokens, verdict); equal rows are counted in trees, not kept."""
     verdicts = {f"is:{v}": v for v in (ALLOW, BLOCK)}
     items = labelled.select(F.array_append("tokens", F.concat(F.lit("is:"), "verdict")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=least_support, minConfidence=least_confidence).fit(items)

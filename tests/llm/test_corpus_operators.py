@@ -140,6 +140,13 @@ def test_url_rules(spark):
     assert [index.verdict(t) for t in (["a"], ["b", "c", "a"], [])] == ["allow", "block", "allow"]
 
 
+def test_url_rules_learn_from_every_row(spark):
+    part = F.when(F.col("id") % 8 == 0, "a").when(F.col("id") % 8 < 3, "b").otherwise("c")
+    rows = spark.range(800_000).select(F.array(part).alias("tokens"), F.when(part == "b", "allow").otherwise("block").alias("verdict"))
+    found = {(*r.tokens, r.verdict): (r.confidence, round(r.support, 9)) for r in url_rules.mined_rules(rows)}
+    assert {k: v for k, v in found.items() if len(k) == 2} == {("a", "block"): (1, 0.125), ("b", "allow"): (1, 0.25), ("c", "block"): (1, 0.625)}
+
+
 def test_archives_read_back_in_global_order(spark, scratch):
     payloads = ["x" * 200, None, "x" * 200, "short", "short", "é\r\n\r\nWARC/1.1\r\n" * 20, "x" * 200]
     rows = [(9 - n, None if n == 3 else f"http://h{n % 3}.org/{n}\n", "2024-01-01T00:00:00Z", p) for n, p in enumerate(payloads)]

@@ -15,6 +15,8 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 #: Opening the key ends an open element of these names, as browsers do.
 _CELL, _ROW = ("td", "th"), ("td", "th", "tr")
 ENDED_BY = {"li": ("li",), "td": _CELL, "th": _CELL, "tr": _ROW, "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",)}
+#: Anything else, text too, ends an open head, as its closing tag may be left out.
+IN_HEAD = frozenset("base link meta".split())
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -57,14 +59,24 @@ def blocks_of(page: str) -> list[Block]:
             if links:
                 linked += len(text)
 
+    def end_head() -> None:
+        if stack and stack[-1][0] == "head":
+            end_block()
+            stack.pop()
+
     at = 0
     for match in _TOKEN.finditer(page):
-        add(page[at : match.start()])
+        text = page[at : match.start()]
+        if text.strip():
+            end_head()
+        add(text)
         at = match.end()
         name = match[3]
         if not name:
             continue
         name = name.lower()
+        if not match[2] and name not in IN_HEAD:
+            end_head()
         if name in INLINE:
             if name == "br":
                 add(" ")
@@ -83,6 +95,8 @@ def blocks_of(page: str) -> list[Block]:
         if name not in EMPTY:
             names = " ".join("".join(groups) for groups in _NAMES.findall(match[4])).lower() if match[4] else ""
             stack.append((name, (name, *("." + n for n in re.findall(r"[a-z]+", names)))))
+    if page[at:].strip():
+        end_head()
     add(page[at:])
     end_block()
-    return [b for b in found if "head" not in b.path]
+    return found

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from monthcast.llm import (
-    block_labeller, bpe, multiset_hash, ngram_join, quality_rules, repeated_passages, secrets, source_mix, url_rules, warc,
+    block_labeller, bpe, html_blocks, multiset_hash, ngram_join, quality_rules, repeated_passages, secrets, source_mix, url_rules, warc,
 )
 
 DOCS = "doc_id long, text string, source string, n_chars long, id long, size long, taken string"
@@ -207,6 +207,12 @@ def test_short_secrets_and_those_without_digits(spark):
         assert wanted is None or found[n]["text"] == wanted
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "</head><body>", "<head><body>"])
+def test_blocks_after_a_head(start):
+    page = f"<html><head><meta charset=utf-8><title>t</title><link rel=x>\n{start}<article><p>Some text.</p></article>"
+    assert [(b.text, b.path[-2:]) for b in html_blocks.blocks_of(page)] == [("Some text.", ("article", "p"))]
+
+
 def test_block_labeller_on_held_out_pages():
     labeller = block_labeller.trained_labeller()
     right = total = 0

@@ -213,6 +213,11 @@ def test_blocks_after_a_head(start):
     assert [(b.text, b.path[-2:]) for b in html_blocks.blocks_of(page)] == [("Some text.", ("article", "p"))]
 
 
+def test_custom_and_self_closed_elements_hide_no_text():
+    page = "<p>A<svg-icon></svg-icon><template-x>b</template-x><title-bar>c</title-bar><svg width='1'/><p>d<svg><text>no</text></svg>"
+    assert [b.text for b in html_blocks.blocks_of(page)] == ["A", "b", "c", "d"]
+
+
 def test_block_labeller_on_held_out_pages():
     labeller = block_labeller.trained_labeller()
     right = total = 0

@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.llm import block_labeller, bpe, multiset_hash, ngram_join, quality_rules, repeated_passages, secrets, source_mix, url_rules, warc
+from monthcast.llm import (
+    block_labeller, bpe, licenses, multiset_hash, ngram_join, quality_rules, repeated_passages, secrets, source_mix, url_rules, warc,
+)
 from monthcast.llm.url_rules import ALLOW, BLOCK, SiteRule
 from monthcast.llm.words import text_of, words_of
 from monthcast.sources.outputs import fresh_folder
@@ -26,6 +28,7 @@ SITE_RULES = [
     SiteRule("net", "/es/", BLOCK),
     SiteRule("net", "/fr/", BLOCK),
 ]
+LICENSE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 #: The pages table has no capture times; all its pages count as one crawl.
 CRAWLED_AT = "2024-01-01T00:00:00Z"
 
@@ -117,3 +120,20 @@ def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     text = block_labeller.main_text(F.col("html"), block_labeller.trained_labeller())
     pages = read(spark, tables_dir, "pages").select("page_id", "url", text.alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def scanned_for_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that every document names or quotes, and where the plainest phrases stand."""
+    found = licenses.scanned(read(spark, tables_dir, "documents").select("doc_id", "text"), LICENSE_PHRASES)
+    starts = F.transform("licenses.phrases", lambda hit: hit["start"].cast("long"))
+    base = F.sort_array(F.array_distinct(F.transform("licenses.phrases", lambda hit: hit["label"])))
+    return found.select(
+        "doc_id",
+        "licenses.n_words",
+        F.size(starts).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        F.array_join(base, ",").alias("base_labels"),
+        F.array_join("licenses.labels", ",").alias("labels"),
+        "licenses.score",
+    )

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from monthcast.llm.batches import parts_of
 from monthcast.llm.html_blocks import Block, blocks_of
 
-PATH, WORDS, NUMBERS, HIDDEN = 96, 32, 5, 16
+PATH, WORDS, NUMBERS, HIDDEN = 256, 32, 5, 16
 INPUT = PATH + WORDS + NUMBERS
 
 
@@ -210,6 +210,13 @@ def example_pages(count: int = 1_500, seed: int = 4) -> list[tuple[list[Block],
             return f"<p>{text}</p>"
         return draw.choice((f"<p><b>{text}<br>", f"<h2>{text}</h2>", f"<ul><li>{text}</li></ul>", f"<blockquote>{text}</blockquote>", f"<div>{text}</div>"))
 
+    def container() -> str:
+        """Where an article stands: mostly in a place that says so, else in one of any name or none."""
+        if draw.random() < 0.7:
+            return draw.choice(ARTICLES)
+        parts = ["".join(draw.choices("abcdefghilmnoprstuw", k=draw.randint(2, 9))) for _ in range(draw.randint(1, 3))]
+        return draw.choice(("div", "section", "div." + "-".join(parts), "div#" + "-".join(parts), "div#content-" + parts[0]))
+
     pages = []
     for _ in range(count):
         mark = "\u2063"  # an invisible sign starts each block of the article; the labels come from it
@@ -219,7 +226,7 @@ def example_pages(count: int = 1_500, seed: int = 4) -> list[tuple[list[Block],
             if draw.random() < 0.06:
                 inside.append(aside())
         around = [aside() for _ in range(draw.randint(0, 4))], [aside() for _ in range(draw.randint(0, 4))]
-        body = "".join(around[0]) + _element(draw.choice(ARTICLES), "".join(inside)) + "".join(around[1])
+        body = "".join(around[0]) + _element(container(), "".join(inside)) + "".join(around[1])
         if draw.random() < 0.3:
             body = _element(draw.choice(("div.wrapper", "div.page", "div#container", "table")), body)
         found = blocks_of(f"<html><head><title>x</title></head><body>{body}</body></html>")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from dataclasses import dataclass
+from functools import lru_cache
 
 #: Tags that style text inside a block, and don't end it.
 INLINE = frozenset(
@@ -18,13 +19,16 @@ ENDED_BY = {"li": ("li",), "td": _CELL, "th": _CELL, "tr": _ROW, "dt": ("dt", "d
 #: Anything else, text too, ends an open head, as its closing tag may be left out.
 IN_HEAD = frozenset("base link meta".split())
 
+#: Their content is not text of the page.
+SKIPPED = frozenset("script style noscript template title textarea svg iframe".split())
+
+#: A comment, a declaration, or a tag. A quote only opens a value right after an equals
+#: sign. A tag also ends before the next one and at the end of the page, so wherever one
+#: begins, one is found, and no part of the page is read twice.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<svg(?=[\s/>])[^>]*/>"
-    r"|<(script|style|noscript|template|title|textarea|svg|iframe)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""",
-    re.DOTALL | re.IGNORECASE,
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"""
+    r"""|<(/?)([a-zA-Z][^\s/><]*+)((?:[^<>=]++|=(?:\s*+(?:"[^"]*+"|'[^']*+'))?+)*+)(?:>|(?=<)|\Z)""",
+    re.DOTALL,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
@@ -36,6 +40,11 @@ class Block:
     linked: float  # share of its characters that are inside links
 
 
+@lru_cache(maxsize=None)
+def _end_of(name: str) -> re.Pattern:
+    return re.compile(rf"</{name}\s*>", re.IGNORECASE)
+
+
 def blocks_of(page: str) -> list[Block]:
     """The page's text blocks in order; character references decoded, white space made single."""
     found: list[Block] = []
@@ -66,26 +75,30 @@ def blocks_of(page: str) -> list[Block]:
             stack.pop()
 
     at = 0
-    for match in _TOKEN.finditer(page):
+    while match := _TOKEN.search(page, at):
         text = page[at : match.start()]
         if text.strip():
             end_head()
         add(text)
         at = match.end()
-        name = match[3]
-        if not name:
+        if not match[2]:
+            continue
+        closing, name, attributes = bool(match[1]), match[2].lower(), match[3]
+        if name in SKIPPED:
+            if not closing and not (name == "svg" and attributes.endswith("/")):
+                end = _end_of(name).search(page, at)
+                at = end.end() if end else len(page)
             continue
-        name = name.lower()
-        if not match[2] and name not in IN_HEAD:
+        if not closing and name not in IN_HEAD:
             end_head()
         if name in INLINE:
             if name == "br":
                 add(" ")
             elif name == "a":
-                links = 0 if match[2] else 1
+                links = 0 if closing else 1
             continue
         end_block()
-        if match[2]:
+        if closing:
             for depth in range(len(stack) - 1, -1, -1):
                 if stack[depth][0] == name:
                     del stack[depth:]
@@ -94,7 +107,7 @@ def blocks_of(page: str) -> list[Block]:
         if stack and (stack[-1][0] == "p" or stack[-1][0] in ENDED_BY.get(name, ())):
             stack.pop()
         if name not in EMPTY:
-            names = " ".join("".join(groups) for groups in _NAMES.findall(match[4])).lower() if match[4] else ""
+            names = " ".join("".join(groups) for groups in _NAMES.findall(attributes)).lower() if attributes else ""
             stack.append((name, (name, *("." + n for n in re.findall(r"[a-z]+", names)))))
     if page[at:].strip():
         end_head()

@@ -111,9 +111,9 @@ class TextCoder:
         self.encoder = PairIndexEncoder(model["vocab"], model["merges"], model["end_of_word_suffix"])
         names = {i: s for s, i in (model["vocab"] | self.added).items()}
         self.names = [names.get(i, "") for i in range(max(names) + 1)]
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.pieces = _Pieces()
         self.words: dict[str, list[int]] = {}
         self.known = 0
@@ -159,7 +159,7 @@ class TextCoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         if self.known > MOST_PIECES:
-            self._forget()
+            self.forget()
         number = self.pieces.__getitem__
         numbered = [
             np.fromiter(map(number, (text or "").replace("\n", " ").split(" ")), np.int32) for text in texts
@@ -179,7 +179,7 @@ class TextCoder:
 
 @lru_cache(maxsize=1)
 def _coder(definition: str) -> TextCoder:
-    """One per worker process: later tasks start with the pieces that earlier ones met."""
+    """One per worker process; what it remembers of the texts goes when a task ends."""
     return TextCoder(definition)
 
 
@@ -195,11 +195,15 @@ def coded(spark: SparkSession, tokenizer_file: str, text: Column, decode: bool =
     @F.arrow_udf(kind)
     def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = _coder(definition.value)
-        for part in parts_of(batches):
-            found = coder.encode(part.to_pylist())
-            ids = [i.astype("<u4").tobytes() for i in found]
-            decoded = [coder.decode(i) for i in found] if decode else []
-            columns = [pa.array(ids, pa.binary())] + ([pa.array(decoded, pa.string())] if decode else [])
-            yield pa.StructArray.from_arrays(columns, ["ids", "decoded"][: len(columns)])
+        try:
+            for part in parts_of(batches):
+                found = coder.encode(part.to_pylist())
+                ids = [i.astype("<u4").tobytes() for i in found]
+                decoded = [coder.decode(i) for i in found] if decode else []
+                columns = [pa.array(ids, pa.binary())] + ([pa.array(decoded, pa.string())] if decode else [])
+                yield pa.StructArray.from_arrays(columns, ["ids", "decoded"][: len(columns)])
+        finally:
+            # The worker process lives on and may next hold another stage's data.
+            coder.forget()
 
     return code(text)

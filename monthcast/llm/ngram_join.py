@@ -32,6 +32,8 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -159,28 +161,26 @@ def _cut_up(fragments: int, words: int):
     return cut_up
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], gram: str) -> dict[str, np.ndarray]:
-    """All blocks of a task as arrays; ``place`` and ``owner`` (number of the id) for each shingle."""
-    parts: dict[str, list[np.ndarray]] = {k: [] for k in ("ids", "sizes", "counts", "grams", "ranks", "places")}
-    for batch in batches:
-        for place, ids, sizes, counts, grams, ranks in zip(*(c.to_pylist() for c in batch.columns)):
-            values = zip(("ids", "sizes", "counts", "grams", "ranks"), (ids, sizes, counts, grams, ranks), ("<i8", "<i4", "<i4", gram, "u1"))
-            for name, value, kind in values:
-                parts[name].append(np.frombuffer(value, kind))
-            parts["places"].append(np.full(len(parts["ids"][-1]), place, np.int64))
-    return {k: np.concatenate(v) if v else np.zeros(0, np.int64) for k, v in parts.items()}
+def _fragments(batches: Iterator[pa.RecordBatch], gram: str) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
+    """Each place of a task with its blocks as arrays; rows come sorted by place, so one place is held at a time."""
+    kinds = {"ids": "<i8", "sizes": "<i4", "counts": "<i4", "grams": gram, "ranks": "u1"}
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    for place, own in groupby(rows, key=itemgetter(0)):
+        columns = list(zip(*own))[1:]
+        yield place, {name: np.frombuffer(b"".join(c), kind) for (name, kind), c in zip(kinds.items(), columns)}
 
 
 def _count(fragments: int):
     """Blocks by fragment to blocks by home: the shingles that several documents have, ranked by how many."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = _gathered(batches, "<u4")
-        if not len(found["ids"]):
-            return
+        for place, found in _fragments(batches, "<u4"):
+            yield from _blocks(counted(place, found))
+
+    def counted(place: int, found: dict[str, np.ndarray]) -> list[tuple]:
         counts = found["counts"].astype(np.int64)
         owners = np.repeat(np.arange(len(counts)), counts)
-        grams = (found["places"][owners].astype(np.uint64) << np.uint64(32)) | found["grams"].astype(np.uint64)
+        grams = (np.uint64(place) << np.uint64(32)) | found["grams"].astype(np.uint64)
         order = np.argsort(grams, kind="stable")
         starts, stops = _groups(grams[order])
         often = np.zeros(len(grams), np.int64)
@@ -190,7 +190,7 @@ def _count(fragments: int):
         ranks = np.floor(np.log2(often[shared])).astype(np.uint8)
         counts = np.bincount(owners, minlength=len(counts))
         home = _home(found["ids"], fragments)
-        sizes = np.where(home == found["places"], found["sizes"], -1)
+        sizes = np.where(home == place, found["sizes"], -1)
         listed = np.flatnonzero((counts > 0) | (sizes >= 0))
         listed = listed[np.argsort(home[listed], kind="stable")]
         # Shingles in the order of the documents listed.
@@ -204,7 +204,7 @@ def _count(fragments: int):
             own = listed[a:b]
             cut = slice(ends[a], ends[b])
             rows.append(_block(int(home[own[0]]), found["ids"][own], sizes[own], counts[own], grams[cut], ranks[cut]))
-        yield from _blocks(rows)
+        return rows
 
     return count
 
@@ -216,7 +216,10 @@ def _put_together(percent: int):
     """Blocks by home to one row per document; only those that may have a partner keep shingles."""
 
     def put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = _gathered(batches, "<u8")
+        for _, found in _fragments(batches, "<u8"):
+            yield from documents(found)
+
+    def documents(found: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
         ids, numbers = np.unique(found["ids"], return_inverse=True)
         sizes = np.zeros(len(ids), np.int64)
         np.maximum.at(sizes, numbers, found["sizes"])
@@ -274,8 +277,8 @@ def near_duplicate_groups(
     folder = fresh_folder(spark, "shingles")
     (
         rows.mapInArrow(_cut_up(fragments, words), _BLOCK)
-        .repartition("place").mapInArrow(_count(fragments), _BLOCK)
-        .repartition("place").mapInArrow(_put_together(percent), _SET)
+        .repartition(fragments, "place").sortWithinPartitions("place").mapInArrow(_count(fragments), _BLOCK)
+        .repartition(fragments, "place").sortWithinPartitions("place").mapInArrow(_put_together(percent), _SET)
         .write.parquet(f"{folder}/sets")
     )
     sets = spark.read.schema(_SET).parquet(f"{folder}/sets")

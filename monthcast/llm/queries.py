@@ -39,7 +39,7 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def judged_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
-    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     return quality_rules.judged(docs).select("doc_id", "quality.*")
 
 
@@ -100,7 +100,7 @@ def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame
     """What is left of every document without passages of 400 bytes that occur twice."""
     left = repeated_passages.without_repeats(read(spark, tables_dir, "documents").select("doc_id", "text"))
     return left.select(
-        F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+        F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), "kept"
     )
 
 

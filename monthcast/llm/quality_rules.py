@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 
 from monthcast.llm.words import text_of, with_value, words_of
 
-# The most frequent function words of English, French, German and Spanish.
-STOP_WORDS = (
-    "a an and are as at be by for from in is it of on or that the this to was with "
-    "au avec dans de des du elle en est et la le les par pas pour que qui sur un une "
-    "auf das dem den der die ein eine für ist mit nicht sich sie und von zu "
-    "como con del el es los las no para por se su"
-).split()
+#: The most frequent function words of the languages that ``stop_words`` judges.
+STOP_WORDS = {
+    "en": "a an and are as at be by for from in is it of on or that the this to was with",
+    "fr": "au avec dans de des du elle en est et la le les par pas pour que qui sur un une",
+    "de": "auf das dem den der die ein eine für ist mit nicht sich sie und von zu",
+    "es": "como con del el es los las no para por se su",
+}
+ALL_STOP_WORDS = " ".join(STOP_WORDS.values()).split()
 
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 8
@@ -41,6 +42,8 @@ class Rule:
     per: str | None = None
     low: float | None = None
     high: float | None = None
+    #: Languages that it holds for; documents in another or an unknown one pass.
+    languages: tuple[str, ...] | None = None
 
 
 #: What every document must satisfy.
@@ -53,7 +56,7 @@ BASE_RULES = (
 TEXT_RULES = (
     Rule("word_length", "word_chars", "n_words", low=2.0, high=14.0),
     Rule("few_symbols", "n_symbols", "n_words", high=0.30),
-    Rule("stop_words", "n_stop_words", "n_words", low=0.04),
+    Rule("stop_words", "n_stop_words", "n_words", low=0.04, languages=tuple(STOP_WORDS)),
     Rule("few_stutters", "n_stutters", "n_words", high=0.20),
     Rule("few_dup_lines", "n_dup_lines", "n_lines", high=0.50),
 )
@@ -96,7 +99,7 @@ def measures(text: Column | str) -> Column:
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-            F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
+            F.size(F.filter(words, lambda w: F.lower(w).isin(ALL_STOP_WORDS))).cast("long").alias("n_stop_words"),
             F.size(F.filter(words, lambda w, i: F.when(i > 0, F.get(words, i - 1)) == w)).cast("long").alias("n_stutters"),
             _repeat_words(words).cast("long").alias("n_repeat_words"),
         )
@@ -123,15 +126,19 @@ def measures(text: Column | str) -> Column:
     return with_value(parts, joined)
 
 
-def verdict(counts: Column, rules: tuple[Rule, ...]) -> Column:
+def verdict(counts: Column, rules: tuple[Rule, ...], language: Column) -> Column:
     """True where the counts satisfy every rule; 0 / 0 counts as 0."""
     met = F.lit(True)
     for rule in rules:
         per = counts[rule.per] if rule.per else F.lit(1)
+        fits = F.lit(True)
         if rule.low is not None:
-            met = met & (counts[rule.measure] >= F.lit(rule.low) * per)
+            fits = fits & (counts[rule.measure] >= F.lit(rule.low) * per)
         if rule.high is not None:
-            met = met & (counts[rule.measure] <= F.lit(rule.high) * per)
+            fits = fits & (counts[rule.measure] <= F.lit(rule.high) * per)
+        if rule.languages is not None:
+            fits = fits | ~F.coalesce(language.isin(list(rule.languages)), F.lit(False))
+        met = met & fits
     return met
 
 
@@ -141,15 +148,20 @@ def judged(
     into: str = "quality",
     base: tuple[Rule, ...] = BASE_RULES,
     rules: tuple[Rule, ...] = TEXT_RULES,
+    language: str = "lang",
 ) -> DataFrame:
     """``docs`` with a struct column of counts, ``base_failed`` and ``kept``.
 
+    ``language`` names a column of codes like ``en`` or ``en-GB``; it may be missing.
+
     The generator keeps the struct from being computed again for each use.
     """
 
+    code = F.lower(F.regexp_extract(F.col(f"`{language}`").cast("string"), "^[A-Za-z]+", 0)) if language in docs.columns else F.lit(None).cast("string")
+
     def compiled(counts: Column) -> Column:
-        failed = ~verdict(counts, base)
-        return counts.withField("base_failed", failed).withField("kept", ~failed & verdict(counts, rules))
+        failed = ~verdict(counts, base, code)
+        return counts.withField("base_failed", failed).withField("kept", ~failed & verdict(counts, rules, code))
 
     struct = with_value(measures(text), compiled)
     fields = [c for c in docs.columns if c != into]

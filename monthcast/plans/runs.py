@@ -20,7 +20,10 @@ from monthcast.operators import (
     forecast,
     graph,
     ingest,
+    levels,
     measures,
+    names,
+    prices,
     quality,
     reports,
     segmentation,
@@ -734,3 +737,22 @@ def products_sold_together(
 ) -> DataFrame:
     """Pairs of products that the same seller often sells on the same day."""
     return reports.products_sold_together(_scoped(spark, tables_dir, market, run_date), min_baskets)
+
+
+# ---------------------------------------------------------------- catalogue, prices and levels
+
+def catalogue_name_matches(spark: SparkSession, tables_dir: str, similarity: float = 0.8) -> DataFrame:
+    """Products that are probably the same part as another one, by their names."""
+    return names.name_matches(ingest.load_products(_products(spark, tables_dir)), similarity)
+
+
+def sale_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sale beside the price that the same seller last asked for the product."""
+    return prices.price_changes(ingest.parsed_sales(_sales(spark, tables_dir)))
+
+
+def demand_level_shifts(spark: SparkSession, tables_dir: str, shortest: int = 6, strictness: float = 4.0, **params) -> DataFrame:
+    """Months in which demand for a brand's products moved to a new level."""
+    p = {**EXAMPLE, **params}
+    sales = sales_of_interest(spark, tables_dir, p["brand"], p["market"], p["run_date"])
+    return levels.level_shifts(sales, p["run_date"], shortest, strictness)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from monthcast.operators import (
     approx,
+    cube,
     forecast,
     graph,
     ingest,
@@ -29,6 +30,7 @@ from monthcast.operators import (
     segmentation,
     selection,
     series,
+    spans,
 )
 from monthcast.plans import cleaning, profile_job, variants
 from monthcast.plans import requests as request_plans
@@ -756,3 +758,27 @@ def demand_level_shifts(spark: SparkSession, tables_dir: str, shortest: int = 6,
     p = {**EXAMPLE, **params}
     sales = sales_of_interest(spark, tables_dir, p["brand"], p["market"], p["run_date"])
     return levels.level_shifts(sales, p["run_date"], shortest, strictness)
+
+
+# ---------------------------------------------------------------- spans and subtotals
+
+def selling_streaks(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    """Unbroken runs of months in which a product sells in a market, and the pauses between them."""
+    p = {**EXAMPLE, **params}
+    sales = profile_job.raw_cutoff_prefilter(_sales(spark, tables_dir), p["run_date"])
+    scoped = selection.filter_market(selection.filter_as_of(ingest.parsed_sales(sales), p["run_date"]), p["market"])
+    return spans.selling_streaks(scoped)
+
+
+def product_lifetimes(spark: SparkSession, tables_dir: str, silence: int = 6, **params) -> DataFrame:
+    """How long each brand's products keep selling in a market, those still selling counted correctly."""
+    p = {**EXAMPLE, **params}
+    sales = profile_job.raw_cutoff_prefilter(_sales(spark, tables_dir), p["run_date"])
+    scoped = selection.filter_market(selection.filter_as_of(ingest.parsed_sales(sales), p["run_date"]), p["market"])
+    return spans.product_lifetimes(scoped, variants.brand_products(ProfileInputs.from_folder(spark, tables_dir)), p["run_date"], silence)
+
+
+def sales_cube(spark: SparkSession, tables_dir: str, run_date: dt.date = EXAMPLE["run_date"]) -> DataFrame:
+    """Sales by country, vehicle brand and month of the year, with every subtotal in one table."""
+    sales = filter_as_of(spark, tables_dir, run_date)
+    return cube.sales_cube(sales, variants.brand_products(ProfileInputs.from_folder(spark, tables_dir)))

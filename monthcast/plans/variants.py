@@ -45,6 +45,14 @@ def market_series_all_products(inputs: ProfileInputs, market: str, run_date: dt.
     return zero_fill(month_spine(catalogue), stats).select(*SERIES_COLUMNS)
 
 
+def brand_products(inputs: ProfileInputs) -> DataFrame:
+    """Distinct (lower-cased brand, catalogue product id) of the parsed approvals."""
+    approved = parsed_homologations(inputs.homologations).select(
+        F.lower(F.col("vehicle.brand")).alias("brand"), F.col("productCode").alias("id")
+    )
+    return approved.distinct().join(load_products(inputs.products).select("id"), "id", "left_semi")
+
+
 def all_brands_series(inputs: ProfileInputs, market: str, run_date: dt.date, top_n: int) -> DataFrame:
     """Profiles for every brand among the approvals, prefixed with the lower-cased brand.
 

@@ -120,29 +120,34 @@ def test_change_log_newest_row_and_compaction(spark, scratch):
     assert {r["k"]: r["v"] for r in changelog.current(spark, path, ["k"]).collect()} == {"a": 2, "b": 5, "c": 7}
 
 
-def test_incremental_merge_equals_full_run_and_survives_a_half_merge(spark, scratch):
+@pytest.mark.parametrize("whole_every", [1, 2, 8])
+def test_incremental_merge_equals_full_run_and_survives_a_stop(spark, scratch, monkeypatch, whole_every):
     import datetime as dt
-    import decimal
 
-    from monthcast.streaming import changelog, incremental
+    from monthcast.streaming import incremental
     from tests.fixtures import LOADED, SALES, sale_row, sales_frame
 
+    monkeypatch.setattr(incremental, "WHOLE_EVERY", whole_every)
     early = [sale_row(*r, loaded=LOADED - dt.timedelta(days=30)) for r in SALES[:8]]
-    late = [sale_row(*r, loaded=LOADED + dt.timedelta(days=1)) for r in SALES[8:]]
+    late = [sale_row(*r, loaded=LOADED + dt.timedelta(days=1)) for r in SALES[8:12]]
+    later = [sale_row(*r, loaded=LOADED + dt.timedelta(days=1, hours=1)) for r in SALES[12:]]
     base = golden_inputs(spark)
-    inputs = ProfileInputs(base.products, base.homologations, sales_frame(spark, early + late))
-    full = brand_market_series(inputs, "acme", "it", "20170630", 2, strict=False)
-    store = os.path.join(scratch, "store")
-    args = ("acme", "it", dt.date(2017, 6, 30), 2, store)
-    incremental.build_store(inputs, *args, LOADED)
-    # A merge that stopped after writing part of its log batch, before recording itself.
-    half = spark.createDataFrame([("P2", 3, "S2", 1, decimal.Decimal(6), decimal.Decimal(36), 36.0, 6, 6)],
-                                 "productCode string, monthNum int, sellerID string, _n bigint, _s1 decimal(38,0), "
-                                 "_s2 decimal(38,0), _s2_rough double, _minpos bigint, _max bigint")
-    changelog.append_changes(half, os.path.join(store, "seller_partials"), 1)
+    args = ("acme", "it", dt.date(2017, 6, 30), 2, os.path.join(scratch, "store"))
+    store = args[-1]
+    stopped = ProfileInputs(base.products, base.homologations, sales_frame(spark, early + late))
+    incremental.build_store(stopped, *args, LOADED)
+    # A merge that stops after it has written all its rows, just before it is recorded.
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "_record", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError, match="stopped"):
+            incremental.merge_deliveries(stopped, *args)
+    # It is done again with sales that were delivered in the meantime.
+    inputs = ProfileInputs(base.products, base.homologations, sales_frame(spark, early + late + later))
     assert incremental.merge_deliveries(inputs, *args) is True
     assert incremental.merge_deliveries(inputs, *args) is False
+    full = brand_market_series(inputs, "acme", "it", "20170630", 2, strict=False)
     assert spark_rows(incremental.read_store(inputs, store)) == spark_rows(full)
+    late += later
 
     # A delivery that comes after the merge is counted by the next one, and only once.
     newest = [sale_row(*r, loaded=LOADED + dt.timedelta(days=2)) for r in SALES[:3]]

@@ -33,6 +33,8 @@ from monthcast.llm.words import text_of
 
 END = b"\r\n\r\n"
 RECORD_ID = "urn:capture:"
+#: What a revisit record means here, as the format names it.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX_SCHEMA = (
     "url_key string, captured_at string, id long, url string, record_type string, refers_to long, "
     "payload_digest string, payload_bytes long, archive string, offset long, length long"
@@ -80,6 +82,7 @@ def write_archives(
         ("WARC-Record-ID", identity(F.col("id"))),
         ("WARC-Date", F.col("captured_at")),
         ("WARC-Target-URI", target),
+        ("WARC-Profile", F.when(revisit, F.lit(SAME_PAYLOAD))),
         ("WARC-Refers-To", F.when(revisit, identity(F.col("first")))),
         ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
         ("Content-Type", F.lit("application/http;msgtype=response")),

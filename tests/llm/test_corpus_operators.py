@@ -1,5 +1,6 @@
 """Corpus operators on small made-up rows, odd ones included, against plain Python."""
 
+import gzip
 import hashlib
 import os
 import random
@@ -160,6 +161,9 @@ def test_archives_read_back_in_global_order(spark, scratch):
         assert (row["payload_bytes"], row["payload_digest"]) == (len(payload), hashlib.sha256(payload).hexdigest())
         again = payload == b"x" * 200 and row["id"] != 3
         assert (row["record_type"], row["refers_to"]) == (("revisit", 3) if again else ("response", None))
+    files = spark.read.format("binaryFile").load(f"{scratch}/warc").collect()
+    headers = [h for f in files for h, *_ in warc.parsed_records(gzip.decompress(f["content"]))]
+    assert len(headers) == len(rows) and all(("WARC-Profile" in h) == (h["WARC-Type"] == "revisit") for h in headers)
     runs = [[1, 4, 9], [], [2, 2, 8], [3], [0, 10]]
     assert list(warc.merged(runs)) == sorted(sum(runs, []))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from monthcast.operators import (
     approx,
+    centrality,
     cube,
     forecast,
     graph,
@@ -782,3 +783,10 @@ def sales_cube(spark: SparkSession, tables_dir: str, run_date: dt.date = EXAMPLE
     """Sales by country, vehicle brand and month of the year, with every subtotal in one table."""
     sales = filter_as_of(spark, tables_dir, run_date)
     return cube.sales_cube(sales, variants.brand_products(ProfileInputs.from_folder(spark, tables_dir)))
+
+
+def central_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles that share the most parts with other well-connected vehicles."""
+    edges = graph.approval_edges(ingest.parsed_homologations(_homologations(spark, tables_dir)))
+    known = ingest.load_products(_products(spark, tables_dir)).select(F.col("id").alias("productCode"))
+    return centrality.central_vehicles(edges.join(known, "productCode", "left_semi"))

@@ -27,6 +27,7 @@ from monthcast.operators import (
     names,
     prices,
     quality,
+    regions,
     reports,
     segmentation,
     selection,
@@ -790,3 +791,9 @@ def central_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges = graph.approval_edges(ingest.parsed_homologations(_homologations(spark, tables_dir)))
     known = ingest.load_products(_products(spark, tables_dir)).select(F.col("id").alias("productCode"))
     return centrality.central_vehicles(edges.join(known, "productCode", "left_semi"))
+
+
+def regional_forecast(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    """The coming month's units in every region of a market, adding up to the country's."""
+    p = {**EXAMPLE, **params}
+    return regions.regional_forecast(sales_of_interest(spark, tables_dir, p["brand"], p["market"], p["run_date"]), p["run_date"])

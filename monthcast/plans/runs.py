@@ -25,6 +25,7 @@ from monthcast.operators import (
     levels,
     measures,
     names,
+    offers,
     prices,
     quality,
     regions,
@@ -797,3 +798,18 @@ def regional_forecast(spark: SparkSession, tables_dir: str, **params) -> DataFra
     """The coming month's units in every region of a market, adding up to the country's."""
     p = {**EXAMPLE, **params}
     return regions.regional_forecast(sales_of_interest(spark, tables_dir, p["brand"], p["market"], p["run_date"]), p["run_date"])
+
+
+def products_to_offer(spark: SparkSession, tables_dir: str, k: int = 10, output_dir: str | None = None, **params) -> DataFrame:
+    """Products that each seller of a market lacks but similar sellers carry.
+
+    ``output_dir`` gets the pairs carried (``carried``), those hidden for the test
+    (``hidden``), and how many of them the offers find again (``test``).
+    """
+    p = {**EXAMPLE, **params}
+    root = output_dir or outputs.fresh_folder(spark, "products-to-offer")
+    outputs.write_new_parquet(offers.carried_products(_scoped(spark, tables_dir, p["market"], p["run_date"])), f"{root}/carried")
+    carried = spark.read.parquet(f"{root}/carried")
+    outputs.write_new_parquet(offers.hidden_products(carried), f"{root}/hidden")
+    outputs.write_new_parquet(offers.offer_test(carried, spark.read.parquet(f"{root}/hidden"), k), f"{root}/test")
+    return offers.products_to_offer(carried, k)

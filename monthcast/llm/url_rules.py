@@ -7,6 +7,10 @@ verdict. Rules are pruned by support and confidence, and a rule goes if a more
 general one is as sure. An inverted index from token to rules then finds the
 rules that fit a url in one look at each of its tokens.
 
+Tokens that always occur together are mined as one item, else each of their many
+combinations would be counted. A url has the item if it has any of its tokens, which
+is what rules for every single combination would say too.
+
 How many rules there can be depends on the tokens of one url and the least
 support, not on the number of urls: a url with t tokens supports 2**t
 combinations, so at most 2**t / support are frequent. The index therefore goes
@@ -45,8 +49,14 @@ class SiteRule:
         return self.host + self.path
 
 
+#: Between the tokens of one item. No token holds it, as it ends the part of a url that is read.
+TOGETHER = "#"
+
+
 @dataclass(frozen=True)
 class TokenRule:
+    """A verdict for urls with all of ``tokens``; of several joined by ``TOGETHER`` any one will do."""
+
     tokens: frozenset[str]
     verdict: str
     confidence: float
@@ -86,10 +96,29 @@ def tokens_of(url: Column) -> Column:
     return F.array_distinct(F.filter(plain, lambda t: ~F.endswith(t, F.lit(":"))))
 
 
+def _items(labelled: DataFrame, least_support: float) -> Column:
+    """``tokens``, with one item in place of frequent tokens that always occur together.
+
+    Such tokens are in the same token arrays, so the hashes of these have equal sums.
+    Only the frequent ones reach the driver: at most a url's tokens / ``least_support``.
+    """
+    arrays = F.xxhash64("tokens").cast("decimal(20,0)")
+    seen = labelled.select(F.explode("tokens").alias("token"), arrays.alias("array")).groupBy("token")
+    counts = seen.agg(F.count(F.lit(1)).alias("n"), F.sum("array").alias("arrays")).where(F.col("n") >= least_support * labelled.count())
+    groups = counts.groupBy("n", "arrays").agg(F.sort_array(F.collect_list("token")).alias("together")).where(F.size("together") > 1)
+    known: dict[str, str] = {}
+    for group in groups.collect():
+        known |= {token: "" for token in group["together"]} | {group["together"][0]: TOGETHER.join(group["together"])}
+    if not known:
+        return F.col("tokens")
+    names = F.map_from_arrays(F.array(*map(F.lit, known)), F.array(*map(F.lit, known.values())))
+    return F.filter(F.transform("tokens", lambda t: F.coalesce(F.try_element_at(names, t), t)), lambda t: t != "")
+
+
 def mined_rules(labelled: DataFrame, least_support: float = 0.01, least_confidence: float = 0.6) -> list[TokenRule]:
     """Rules learnt from all rows of (tokens, verdict); equal rows are counted in trees, not kept."""
     verdicts = {f"is:{v}": v for v in (ALLOW, BLOCK)}
-    items = labelled.select(F.array_append("tokens", F.concat(F.lit("is:"), "verdict")).alias("items"))
+    items = labelled.select(F.array_append(_items(labelled, least_support), F.concat(F.lit("is:"), "verdict")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=least_support, minConfidence=least_confidence).fit(items)
     found = model.associationRules.where(F.get("consequent", F.lit(0)).isin(list(verdicts)))
     rules = [
@@ -105,22 +134,23 @@ def mined_rules(labelled: DataFrame, least_support: float = 0.01, least_confiden
 
 
 class RuleIndex:
-    """Rules by token; a rule fits once all its tokens have been seen."""
+    """Rules by item; a rule fits once all its items have been seen."""
 
     def __init__(self, rules: list[TokenRule], fallback: str):
         order = lambda r: (r.confidence, r.support, sorted(r.tokens), r.verdict)
         self.rules = sorted(rules, key=order, reverse=True)
         self.fallback = fallback
-        self.by_token: dict[str, list[int]] = defaultdict(list)
+        self.by_item: dict[str, list[int]] = defaultdict(list)
         for number, rule in enumerate(self.rules):
-            for token in rule.tokens:
-                self.by_token[token].append(number)
+            for item in rule.tokens:
+                self.by_item[item].append(number)
+        self.item_of = {token: item for item in self.by_item for token in item.split(TOGETHER)}
 
     def verdict(self, tokens: list[str]) -> str:
         """That of the surest rule that fits, or else the fallback."""
         seen: dict[int, int] = defaultdict(int)
-        for token in tokens:
-            for number in self.by_token.get(token, ()):
+        for item in {self.item_of[t] for t in tokens if t in self.item_of}:
+            for number in self.by_item[item]:
                 seen[number] += 1
         fits = [n for n, count in seen.items() if count == len(self.rules[n].tokens)]
         return self.rules[min(fits)].verdict if fits else self.fallback

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -148,6 +149,31 @@ def test_url_rules_learn_from_every_row(spark):
     assert {k: v for k, v in found.items() if len(k) == 2} == {("a", "block"): (1, 0.125), ("b", "allow"): (1, 0.25), ("c", "block"): (1, 0.625)}
 
 
+def test_url_tokens_that_always_meet_count_as_one(spark):
+    draw = random.Random(4)
+    names = [f"query:{chr(97 + n)}" for n in range(25)]
+    rows = []
+    for _ in range(2_000):
+        shop, old = draw.random() < 0.5, draw.random() < 0.3
+        rows.append((names * shop + ["path:old"] * old + ["path:all"], "block" if shop and not old or draw.random() < 0.1 else "allow"))
+    rules = url_rules.mined_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string"))
+    assert len(rules) < 10
+    few = [([t for t in tokens if t not in names[3:]], verdict) for tokens, verdict in rows]
+    index = url_rules.RuleIndex(rules, "allow")
+    # Every combination of the tokens left, counted by hand.
+    sets = [set(c) for n in range(1, 6) for c in itertools.combinations(["path:all", "path:old", *names[:3]], n)]
+    counted = []
+    for tokens in sets:
+        verdicts = [v for t, v in few if tokens <= set(t)]
+        for verdict in ("allow", "block"):
+            n = verdicts.count(verdict)
+            if n >= 0.01 * len(rows) and n >= 0.6 * len(verdicts):
+                counted.append((n / len(verdicts), verdict, tokens))
+    for tokens in sets:
+        best = max((c for c in counted if c[2] <= tokens), key=lambda c: c[0], default=(0, "allow"))
+        assert index.verdict(sorted(tokens)) == best[1], tokens
+
+
 def test_archives_read_back_in_global_order(spark, scratch):
     payloads = ["x" * 200, None, "x" * 200, "short", "short", "é\r\n\r\nWARC/1.1\r\n" * 20, "x" * 200]
     rows = [(9 - n, None if n == 3 else f"http://h{n % 3}.org/{n}\n", "2024-01-01T00:00:00Z", p) for n, p in enumerate(payloads)]

@@ -101,7 +101,8 @@ def in_order_with_next(docs: DataFrame, id_column: str, text: str, rows_per_rang
     ).withColumn("tie", F.xxhash64("text"))
     rows = Bucketizer(splits=splits, inputCol="value", outputCol="bucket").transform(rows)
     rows = rows.withColumn("range", (-F.col("bucket")).cast("int"))
-    first = F.min(F.struct((-F.col("value")).alias("value"), F.col("id").isNull().alias("no_id"), "tie", "id"))
+    # By the id itself: as doubles, neighbours above 2**53 are equal.
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), F.bitwise_not("id").alias("falling"), "tie", "id"))
     heads = sorted((r["range"], r["head"]) for r in rows.groupBy("range").agg(first.alias("head")).collect())
     # Where each range's first row is a guest: in the range before it.
     guests = [(head["id"], head["tie"], heads[i - 1][0]) for i, (_, head) in enumerate(heads)]

@@ -130,6 +130,17 @@ def test_mix_meets_its_targets(docs):
     assert source_mix.mixed_documents(docs.limit(0), (1.0,), 1.5).count() == 0
 
 
+def test_edits_follow_ids_that_doubles_cannot_tell_apart(spark):
+    ids = [2**62 + n for n in range(40)] + [-(2**63), 5, 2**63 - 1]
+    texts = {n: f"text {n} " * 3 for n in ids}
+    found = multiset_hash.compared_with_edits(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    order = sorted(ids, reverse=True)
+    for n, following in zip(order, order[1:] + order[:1]):
+        third = len(texts[n]) // 3
+        edited = texts[n][: len(texts[n]) - third] + texts[following][:third]
+        assert [r["edited_sha256"] for r in found if r["doc_id"] == n] == [hashlib.sha256(edited.encode()).hexdigest()]
+
+
 def test_url_rules(spark):
     rules = [url_rules.SiteRule("com", "/", "allow"), url_rules.SiteRule("a.com", "/x/", "block"), url_rules.SiteRule("net", "/", "block")]
     urls = ["http://A.com/x/1", "http://ba.com/x/1", "https://w.a.com/x/?q=1#f", "http://w.a.com/y", "s.net/", None, "http://b.net/1", "http://q.org/x"]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from monthcast.operators import (
     approx,
     centrality,
+    completion,
     cube,
     forecast,
     graph,
@@ -46,7 +47,7 @@ from monthcast.sources.tables import (
     read_sales,
     table_path,
 )
-from monthcast.streaming import incremental, month_store
+from monthcast.streaming import deliveries, incremental, month_store
 
 # A typical request: one brand, one country market, a mid-year cutoff, top 3.
 EXAMPLE = {
@@ -813,3 +814,18 @@ def products_to_offer(spark: SparkSession, tables_dir: str, k: int = 10, output_
     outputs.write_new_parquet(offers.hidden_products(carried), f"{root}/hidden")
     outputs.write_new_parquet(offers.offer_test(carried, spark.read.parquet(f"{root}/hidden"), k), f"{root}/test")
     return offers.products_to_offer(carried, k)
+
+
+def market_price_index(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    """How prices in a market move from month to month, each product compared only with itself."""
+    p = {**EXAMPLE, **params}
+    return prices.price_index(_scoped(spark, tables_dir, p["market"], p["run_date"]))
+
+
+def late_sales_completion(
+    spark: SparkSession, tables_dir: str, cutoff: dt.date = dt.date(2017, 3, 1), market: str = EXAMPLE["market"]
+) -> DataFrame:
+    """Units that recent sale months will reach once late deliveries are in."""
+    end = dt.datetime(cutoff.year, cutoff.month, cutoff.day, tzinfo=dt.timezone.utc)
+    delivered = deliveries.delivered(_sales(spark, tables_dir), None, end)
+    return completion.expected_units(selection.filter_market(ingest.parsed_sales(delivered), market), cutoff)

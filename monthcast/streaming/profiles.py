@@ -28,7 +28,7 @@ from monthcast.operators.selection import filter_as_of, filter_market
 from monthcast.operators.series import SERIES_COLUMNS, month_spine, zero_fill
 from monthcast.plans.profile_job import ProfileInputs, selected_products
 from monthcast.streaming import changelog
-from monthcast.streaming.sources import sales_stream, state_partitions
+from monthcast.streaming.sources import sales_stream, state_on_disk, state_partitions
 
 PARTIAL_KEYS = [*PRODUCT_MONTH, "sellerID"]
 
@@ -81,7 +81,7 @@ def start_profile_stream(
             changelog.compact(session, partials_path, PARTIAL_KEYS, batch_id)
             changelog.compact(session, profiles_path, PRODUCT_MONTH, batch_id)
 
-    with state_partitions(spark, partitions):
+    with state_partitions(spark, partitions), state_on_disk(spark):
         return (
             partials.writeStream.outputMode("update")
             .option("checkpointLocation", os.path.join(checkpoint_dir, "profiles"))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from monthcast.operators.ingest import parsed_sales
 from monthcast.streaming import changelog
-from monthcast.streaming.sources import sales_stream, state_partitions
+from monthcast.streaming.sources import sales_stream, state_on_disk, state_partitions
 
 KEYS = ["productCode", "monthNum", "sellerID"]
 
@@ -34,7 +34,7 @@ def start_seller_totals(spark: SparkSession, landing_dir: str, table_path: str,
         if compact_every and (batch_id + 1) % compact_every == 0:
             changelog.compact(changed.sparkSession, table_path, KEYS, batch_id)
 
-    with state_partitions(spark, partitions):
+    with state_partitions(spark, partitions), state_on_disk(spark):
         return (
             totals.writeStream.outputMode("update")
             .option("checkpointLocation", os.path.join(checkpoint_dir, "seller-totals"))

@@ -26,6 +26,19 @@ def run_to_end(queries) -> None:
             raise q.exception()
 
 
+@contextlib.contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 @contextlib.contextmanager
 def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """Start streaming queries with ``partitions`` shuffle (and state) partitions.
@@ -37,10 +50,20 @@ def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[No
     if partitions is None:
         yield
         return
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(int(partitions)))
-    try:
+    with _setting(spark, "spark.sql.shuffle.partitions", str(int(partitions))):
+        yield
+
+
+@contextlib.contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Start streaming queries whose state has too many keys for the executors' memory.
+
+    Spark then keeps it in RocksDB and saves only what a micro-batch changed. A query
+    that already has a checkpoint goes on with the kind of store it began with.
+    """
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    with (
+        _setting(spark, "spark.sql.streaming.stateStore.providerClass", provider),
+        _setting(spark, "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true"),
+    ):
         yield
-    finally:
-        spark.conf.set(key, previous)

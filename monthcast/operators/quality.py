@@ -43,6 +43,17 @@ def _unpivot(counts: DataFrame, table: str, issues: list[str]) -> DataFrame:
     )
 
 
+def _with_possible_repeats(sales: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows that may equal another one in ``columns``: all that do, and hardly any other.
+
+    Rows are counted by a hash first, so that those without a copy are never
+    grouped by all of their texts.
+    """
+    hashed = F.xxhash64(*columns)
+    several = sales.groupBy(hashed.alias("_hash")).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1)
+    return sales.join(several.select("_hash"), hashed == F.col("_hash"), "left_semi")
+
+
 def input_quality_report(products: DataFrame, homologations: DataFrame, sales: DataFrame) -> DataFrame:
     """One row per (tableName, issue) with its row count; zero counts are listed."""
     per_id = products.groupBy("id").agg(
@@ -121,7 +132,7 @@ def duplicate_sale_rows(sales: DataFrame) -> DataFrame:
     """Groups of sale rows equal in all raw columns but ``loadedAt`` (NULL equals NULL)."""
     keys = [c for c in RAW_SALES_COLUMNS if c != "loadedAt"]
     return (
-        sales.groupBy(*keys)
+        _with_possible_repeats(sales, keys).groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct("loadedAt").alias("deliveries"),

@@ -98,7 +98,7 @@ def input_quality_report(products: DataFrame, homologations: DataFrame, sales: D
         F.coalesce(F.sum(F.when(~F.col("_known"), F.col("_rows"))), F.lit(0)).alias("unknown_product")
     )
     repeats = (
-        sales.groupBy(*RAW_SALES_COLUMNS)
+        _with_possible_repeats(sales, RAW_SALES_COLUMNS).groupBy(*RAW_SALES_COLUMNS)
         .agg(F.count(F.lit(1)).alias("_copies"))
         .agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("repeated_row"))
     )

@@ -5,6 +5,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from monthcast.operators import levels, names, prices
@@ -26,6 +27,25 @@ def test_names_match_across_codes_and_ties_go_to_the_smallest(spark):
         names.name_matches(spark.createDataFrame(rows, "id string, name string"), 0)
 
 
+def test_only_the_best_matches_leave_a_bucket(monkeypatch):
+    # Made-up names of one family, all in one bucket, so that there are many more pairs than names.
+    texts = [f"catalytic converter front {n}" for n in range(100, 400)]
+    measured = names._measured(pa.array(texts))
+    rows = pa.RecordBatch.from_arrays(
+        [pa.array([7] * 300, pa.int64()), pa.array(texts), pa.array([[t[-3:]] for t in texts]), measured.field("size"), measured.field("bitmap")],
+        ["bucket", "name", "codes", "size", "bitmap"],
+    )
+    pieces = [{t[k : k + 3] for k in range(len(t) - 2)} for t in texts]
+    expected = set()
+    for text, own in zip(texts, pieces):
+        alike = [(-len(own & p) / len(own | p), t[-3:]) for t, p in zip(texts, pieces) if t != text]
+        expected |= {(text, code, -apart) for apart, code in sorted(alike)[:2]}
+    monkeypatch.setattr(names, "ROWS", 100)
+    parts = [rows.slice(start, 90) for start in range(0, 300, 90)]
+    found = [tuple(r.values()) for batch in names._matches_in(0.8)(iter(parts)) for r in batch.to_pylist()]
+    assert len(found) == 600 and set(found) == expected
+
+
 def test_last_price_is_of_an_earlier_day(spark):
     day, at = (lambda d: dt.date(2017, 1, d)), (lambda h: dt.datetime(2017, 2, 1, h))
     rows = [

@@ -43,3 +43,24 @@ def test_hidden_products_are_found_about_as_often_as_common_ones(spark, sf001, s
     common = test["mostCarriedFound"]
     assert test["sellers"] > 100
     assert test["offersFound"] >= common - 3 * (common * (1 - common) / test["sellers"]) ** 0.5
+
+
+def _plan_nodes(plan):
+    yield plan
+    children = plan.children()
+    for k in range(children.size()):
+        yield from _plan_nodes(children.apply(k))
+
+
+def test_no_vectors_travel_to_the_join_with_carried_products(spark):
+    carried = spark.createDataFrame([("S", "A"), ("S", "B"), ("T", "A")], "sellerID string, productCode string")
+    vector = "array(1.0, 2.0)"
+    sellers = carried.select("sellerID").distinct().selectExpr("sellerID", "0 AS taste", f"{vector} AS vector")
+    listed = spark.createDataFrame([("A", 3.0), ("B", 2.0), ("C", 1.0)], "productCode string, score double").selectExpr(
+        "0 AS taste", "productCode", f"{vector} AS vector", "score"
+    )
+    found = offers._offers(carried, sellers, listed, 2)
+    assert {(r["sellerID"], r["productCode"], r["score"]) for r in found.collect()} == {("S", "C", 5.0), ("T", "B", 5.0), ("T", "C", 5.0)}
+    joins = [n for n in _plan_nodes(found._jdf.queryExecution().optimizedPlan()) if "LeftAnti" in n.simpleString(100)]
+    assert len(joins) == 1
+    assert [joins[0].output().apply(k).name() for k in range(joins[0].output().size())] == ["sellerID", "productCode", "score"]

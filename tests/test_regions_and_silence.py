@@ -47,12 +47,12 @@ def test_no_sales_give_no_regions(spark):
     assert regional_forecast(spark.createDataFrame([], SALES), dt.date(2017, 6, 30)).count() == 0
 
 
-def _alerts(spark, scratch, slices):
+def _alerts(spark, scratch, slices, **options):
     landing, sink, ck = (os.path.join(scratch, n) for n in ("landing", "alerts", "checkpoints"))
     for rows in slices:
         sales_frame(spark, rows).coalesce(1).write.mode("append").parquet(landing)
         # A new start takes up where the last one ended, as after a stop.
-        run_to_end([silence.start_silence_alerts(spark, landing, sink, ck, least_days=3, patience=2, partitions=2)])
+        run_to_end([silence.start_silence_alerts(spark, landing, sink, ck, least_days=3, patience=2, partitions=2, **options)])
     found = silence.read_silence_alerts(spark, sink).orderBy("sellerID", "lastDelivery").collect()
     return [(r["sellerID"], r["lastDelivery"].day, r["deliveryDays"], r["meanGap"], r["alertDay"].day) for r in found]
 
@@ -73,6 +73,15 @@ def test_silences_are_told_once_however_the_feed_is_cut(spark, scratch, cuts):
     assert found == [("A", 3, 3, 1.0, 6), ("A", 10, 6, 1.8, 14), ("B", 8, 3, 3.0, 15)]
 
 
+def test_sellers_of_one_group_are_told_apart(spark, scratch):
+    """B delivers on while A and C fall silent, on days of their own."""
+    days = {"A": [1, 2, 3], "B": range(1, 21), "C": [1, 3, 5, 16]}
+    feed = sorted((day, seller) for seller in days for day in days[seller])
+    rows = [sale_row("20170101", "P1", seller, "ITC11", "1", loaded=dt.datetime(2017, 1, day, 9)) for day, seller in feed]
+    found = _alerts(spark, scratch, [rows[:9], rows[9:14], rows[14:]], groups=1)
+    assert found == [("A", 3, 3, 1.0, 6), ("C", 5, 3, 2.0, 10)]
+
+
 def test_silence_needs_sensible_limits(spark, scratch):
     with pytest.raises(ValueError):
         silence.start_silence_alerts(spark, scratch, scratch, scratch, least_days=1)

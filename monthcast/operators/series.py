@@ -66,14 +66,30 @@ def enrich_left(
 
 
 def zero_fill(spine: DataFrame, stats: DataFrame, keys: Sequence[str] = ("id", "monthNum"),
-              stat_keys: Sequence[str] = ("productCode", "monthNum")) -> DataFrame:
+              stat_keys: Sequence[str] = ("productCode", "monthNum"), every: tuple[str, Column] | None = None) -> DataFrame:
     """Attach statistics to a spine; months without statistics get empty values.
 
     ``spine`` carries ``month``; a hit keeps the statistics' own values.
+
+    ``every`` names one more key of ``stats`` and an array of its distinct values, which
+    must hold all that occur there. Each spine row is returned once for every one of
+    them. The rows are multiplied after the join only, so it shuffles and sorts the
+    spine as it is given.
     """
     empty = empty_stats()
-    hit = {c: F.col(c) for c in empty}
-    return enrich_left(spine, stats, dict(zip(keys, stat_keys)), hit, empty)
+    if every is None:
+        hit = {c: F.col(c) for c in empty}
+        return enrich_left(spine, stats, dict(zip(keys, stat_keys)), hit, empty)
+    key, values = every
+    found = stats.groupBy(*stat_keys).agg(F.collect_list(F.struct(key, *empty)).alias("_found"))
+    none = F.array().cast(found.schema["_found"].dataType)
+    joined = enrich_left(spine, found, dict(zip(keys, stat_keys)), {"_found": F.col("_found")}, {"_found": none})
+    missing = F.transform(
+        "_missing",
+        lambda value: F.struct(value.alias(key), *(default.alias(c) for c, default in empty.items())),
+    )
+    left = joined.withColumn("_missing", F.array_except(values, F.col(f"_found.{key}")))
+    return left.select(*spine.columns, F.inline(F.concat("_found", missing)))
 
 
 def nest_series(series: DataFrame, keys: Sequence[str] = ("id", "name")) -> DataFrame:

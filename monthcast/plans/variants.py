@@ -86,12 +86,9 @@ def brand_series_by_country(inputs: ProfileInputs, brand: str, run_date: dt.date
     )
     stats = monthly_stats(facts, top_n, keys=["country", "productCode", "monthNum"])
     # The country set is tiny and bounded (two-character codes); a scalar
-    # subquery hands it to every product row as one array value.
+    # subquery hands it to every row as one array value.
     country_list = countries.agg(F.array_sort(F.collect_set("country"))).scalar()
-    spine = month_spine(products.withColumn("country", F.explode(country_list)))
-    return zero_fill(
-        spine, stats, keys=("country", "id", "monthNum"), stat_keys=("country", "productCode", "monthNum")
-    ).select("country", *SERIES_COLUMNS)
+    return zero_fill(month_spine(products), stats, every=("country", country_list)).select("country", *SERIES_COLUMNS)
 
 
 def year_month_series(

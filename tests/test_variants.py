@@ -7,7 +7,7 @@ import pytest
 
 from monthcast.plans import runs
 from monthcast.plans.profile_job import ProfileInputs
-from monthcast.plans.variants import series_run_diff, year_month_series
+from monthcast.plans.variants import brand_series_by_country, series_run_diff, year_month_series
 from tests.compare import spark_rows
 
 
@@ -46,3 +46,29 @@ def test_year_month_series_is_dense(spark, sf0001):
     assert rows.count() == 4 * products
     months = {(r["year"], r["monthNum"]) for r in rows.select("year", "monthNum").distinct().collect()}
     assert months == {(2016, 11), (2016, 12), (2017, 1), (2017, 2)}
+
+
+def test_rows_are_multiplied_by_country_after_the_join_only(spark):
+    products = [("P1", "a"), ("P2", "b")]
+    sales = [
+        ("20170105", "P1", "S1", "IT1", "3"), ("20170105", "P1", "S2", "it2", "4"), ("20170205", "P1", "S1", "FR1", "5"),
+        ("20170105", "P9", "S1", "DE1", "6"), ("20170105", "P2", "S1", "X", "7"),
+    ]
+    feed = spark.createDataFrame(sales, "date string, productCode string, sellerID string, nutsCode string, quantity string").selectExpr(
+        "*", "'1.0' pricePerUnit", "'' sellerName", "'' sellerTown", "'' country", "timestamp'2017-03-01' loadedAt"
+    )
+    approvals = spark.createDataFrame([(code, "g:Velora:m:c") for code, _ in products], "productCode string, vehicle string")
+    inputs = ProfileInputs(spark.createDataFrame(products, "id string, name string"), approvals, feed)
+    series = brand_series_by_country(inputs, "velora", dt.date(2017, 6, 30), 3)
+    rows = {(r["country"], r["id"], r["monthNum"]): r for r in series.collect()}
+    assert series.count() == len(rows) == 3 * 2 * 12
+    sold = {key: (r["totalSales"], r["topSellers"]) for key, r in rows.items() if r["transactionsCount"]}
+    assert sold == {("IT", "P1", 1): (7, ["S2", "S1"]), ("FR", "P1", 2): (5, ["S1"])}
+    assert rows["DE", "P2", 12].asDict() == {
+        "country": "DE", "id": "P2", "name": "b", "monthNum": 12, "month": "DECEMBER", "totalSales": 0, "transactionsCount": 0,
+        "averageSales": 0.0, "std": 0.0, "minSale": 0, "maxSale": 0, "topSellers": [],
+    }
+    plan = series._jdf.queryExecution().optimizedPlan().toString()
+    spine = plan[plan.index("Join LeftOuter"):]
+    assert "Generate inline" in plan[: plan.index("Join LeftOuter")]
+    assert "Generate explode(scalar-subquery" not in spine

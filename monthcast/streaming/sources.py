@@ -27,7 +27,8 @@ def run_to_end(queries) -> None:
 
 
 @contextlib.contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Hold a session setting at ``value`` for a while."""
     previous = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
@@ -50,7 +51,7 @@ def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[No
     if partitions is None:
         yield
         return
-    with _setting(spark, "spark.sql.shuffle.partitions", str(int(partitions))):
+    with setting(spark, "spark.sql.shuffle.partitions", str(int(partitions))):
         yield
 
 
@@ -63,7 +64,7 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """
     provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     with (
-        _setting(spark, "spark.sql.streaming.stateStore.providerClass", provider),
-        _setting(spark, "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true"),
+        setting(spark, "spark.sql.streaming.stateStore.providerClass", provider),
+        setting(spark, "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true"),
     ):
         yield
